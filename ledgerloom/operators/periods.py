@@ -62,16 +62,21 @@ def period_start(ts, grain: str) -> Column:
     raise ValueError(f"grain must be one of {GRAINS}")
 
 
+def ntz(x) -> Column:
+    """A zone-less timestamp literal (no session or machine zone involved)."""
+    return F.lit(_as_datetime(x).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def slice_period(df: DataFrame, ts: str, grain: str, as_of, periods: int = 1) -> DataFrame:
     """Rows whose ``ts`` lies in the last ``periods`` complete periods before ``as_of``."""
     start, end = complete_periods(as_of, grain, periods)
-    return df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    return df.where(in_range(ts, start, end))
 
 
 def in_range(ts: str, start, end) -> Column:
-    """``start <= ts < end`` on zone-less timestamps given as literals."""
-    return (F.col(ts) >= F.lit(_as_datetime(start)).cast("timestamp_ntz")) & \
-        (F.col(ts) < F.lit(_as_datetime(end)).cast("timestamp_ntz"))
+    """``start <= ts < end`` on a zone-less timestamp column; literals fold, so the
+    filter reaches the Parquet scan."""
+    return (F.col(ts) >= ntz(start)) & (F.col(ts) < ntz(end))
 
 
 def period_summary(df: DataFrame, ts: str, grain: str, by: Sequence[str],
@@ -92,7 +97,7 @@ def fill_periods(df: DataFrame, keys: DataFrame, period: str, start, end, grain:
     s = _as_datetime(start)
     e = _as_datetime(end) - period_step(grain)
     if grain == "hour":
-        lo, hi = F.lit(s).cast("timestamp_ntz"), F.lit(e).cast("timestamp_ntz")
+        lo, hi = ntz(s), ntz(e)
     else:
         lo, hi = F.lit(s.date()), F.lit(e.date())
     grid = keys.withColumn(period, F.explode(F.sequence(lo, hi, F.expr(step))))

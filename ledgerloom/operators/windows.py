@@ -81,29 +81,43 @@ def top_n(df: DataFrame, order: Sequence, n: int, by: Sequence[str] | None = Non
     return df.withColumn(rank, fn.over(w).cast("int")).where(F.col(rank) <= n)
 
 
-def number_rows(df: DataFrame, by: Sequence[str], order: Sequence, name: str = "row_no") -> DataFrame:
-    """Number rows 1, 2, ... within each ``by`` group in ``order``.
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence, name: str = "row_no",
+                running: dict[str, str] | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each ``by`` group in ``order``; optionally add
+    running sums (``running`` maps an output name to a column) in the same order.
 
     A plain ``row_number()`` window would put a whole group in one task.
     Here the data is range-partitioned and sorted, checkpointed so partition
     ids and positions are stable, and each row's number is its group's count
     in earlier partitions plus its position in its own partition.  Only a
-    small table of per-(partition, group) counts is shuffled.
+    small table of per-(partition, group) counts and sums is shuffled.
     """
     keys = list(by)
+    running = dict(running or {})
     order_cols = [_col(c) for c in order]
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + order_cols
     staged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
     tagged = (staged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    stats = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"),
-                                              F.min("_mid").alias("_first"))
+    sums = {f"_s{i}": v for i, v in enumerate(running.values())}
+    stats = tagged.groupBy("_pid", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"),
+        *[F.sum(v).alias(k) for k, v in sums.items()])
     w = Window.partitionBy(*keys).orderBy("_pid")
-    offsets = stats.withColumn("_offset", F.sum("_n").over(w) - F.col("_n")).drop("_n")
-    o = offsets.alias("_o")
-    t = tagged.alias("_t")
+    offsets = stats.withColumn("_offset", F.sum("_n").over(w) - F.col("_n"))
+    for k in sums:
+        offsets = offsets.withColumn(k, F.coalesce(F.sum(k).over(w) - F.col(k), F.lit(0)))
+    o = offsets.drop("_n").alias("_o")
+    t = tagged
+    local_w = (Window.partitionBy("_pid", *keys).orderBy("_mid")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    for i, (out_name, v) in enumerate(running.items()):
+        t = t.withColumn(f"_l{i}", F.sum(v).over(local_w))
+    t = t.alias("_t")
     cond = [F.col("_t._pid") == F.col("_o._pid")] + \
         [F.col(f"_t.`{k}`").eqNullSafe(F.col(f"_o.`{k}`")) for k in keys]
     joined = t.join(o, cond, "inner")
     num = (F.col("_o._offset") + F.col("_t._mid") - F.col("_o._first") + 1).cast("long")
-    return joined.select(*[F.col(f"_t.`{c}`") for c in df.columns], num.alias(name))
+    extra = [(F.col(f"_o._s{i}") + F.col(f"_t._l{i}")).alias(out_name)
+             for i, out_name in enumerate(running)]
+    return joined.select(*[F.col(f"_t.`{c}`") for c in df.columns], num.alias(name), *extra)
