@@ -42,11 +42,12 @@ def flatten_json(df: DataFrame, column: str, array_path: str, element_schema: st
     """One row per element of the JSON array at ``array_path`` in ``column``.
 
     Rows without the array, or with an empty one, stay as a single row with
-    null element fields (``explode_outer``).  ``fields`` maps output names to
-    ``(element field, type)``; elements are parsed with ``element_schema``
-    as strings and then converted leniently.
+    null element fields (``explode_outer``).  ``element_schema`` lists the
+    element fields as ``name:string,...``; ``fields`` maps output names to
+    ``(element field, type)``, converted leniently.
     """
-    arr = F.from_json(F.get_json_object(F.col(column), array_path), f"array<{element_schema}>")
+    arr = F.from_json(F.get_json_object(F.col(column), array_path),
+                      f"array<struct<{element_schema}>>")
     exploded = df.select("*", F.posexplode_outer(arr).alias("_pos", "_item"))
     out = exploded
     for name, (field, dtype) in fields.items():

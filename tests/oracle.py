@@ -38,12 +38,12 @@ def _norm(v):
         return v
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if hasattr(v, "item"):
-        return v.item()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "ndim") and getattr(v, "ndim", 0) >= 1:
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "item"):
+        return v.item()
     return v
 
 
