@@ -1,0 +1,232 @@
+"""The ``ledgerloom_xlsx`` Spark data source: workbooks written and read by executors.
+
+Writing takes report rows (see ``sinks.report``) sorted by book, part,
+sheet and row.  Each task streams its rows into one workbook per
+(book, part), staged under an attempt-unique name; the job commit on the
+Spark driver moves only the files named in task commit messages into
+place, removes this job's staged leftovers and writes the manifest last.
+A rerun for the same books replaces their files.
+
+Reading lists the workbooks of a folder and reads each in its own task,
+converting cells to the declared schema.
+"""
+
+from __future__ import annotations
+
+import glob
+import hashlib
+import json
+import os
+import re
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql.datasource import (
+    DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage,
+)
+from pyspark.sql.types import (
+    BooleanType, ByteType, DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType,
+    ShortType, StringType, StructType, TimestampNTZType, TimestampType,
+)
+
+from ledgerloom.sinks.ooxml import WorkbookError, WorkbookReader, WorkbookWriter, convert
+
+FORMAT_NAME = "ledgerloom_xlsx"
+MANIFEST = "manifest.jsonl"
+STAGING = "_staging"
+_UNSAFE = re.compile(r"[^A-Za-z0-9._@+-]+")
+
+
+def book_file_name(book: str | None, part: int) -> str:
+    """File name of a book part, safe whatever the book name holds.
+
+    Unsafe characters become ``_``; a short hash of the exact name keeps
+    names that clean up alike apart.
+    """
+    raw = "" if book is None else str(book)
+    clean = _UNSAFE.sub("_", raw).strip("._")[:80] or "book"
+    digest = hashlib.sha1(raw.encode("utf-8")).hexdigest()[:10]
+    return f"{clean}-{digest}-part{int(part):04d}.xlsx"
+
+
+@dataclass
+class BookFiles(WriterCommitMessage):
+    files: list = field(default_factory=list)
+
+
+class XlsxWriter(DataSourceArrowWriter):
+    def __init__(self, options, overwrite: bool):
+        self.path = options["path"]
+        self.job = options.get("job_id") or uuid.uuid4().hex[:12]
+        self.overwrite = overwrite
+
+    def write(self, batches):
+        staging = os.path.join(self.path, STAGING)
+        os.makedirs(staging, exist_ok=True)
+        files = []
+        current = None
+        writer = None
+        n_rows = 0
+        staged = None
+
+        def finish():
+            if writer is not None:
+                writer.close()
+                files.append({"book": current[0], "part": current[1], "staged": staged,
+                              "name": book_file_name(*current), "n_rows": n_rows})
+
+        sheet_key = None
+        try:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    key = (row["book"], row["part"])
+                    if key != current:
+                        finish()
+                        current, n_rows, sheet_key = key, 0, None
+                        staged = os.path.join(staging, f"{self.job}-{uuid.uuid4().hex}.xlsx")
+                        writer = WorkbookWriter(staged)
+                    if row["sheet_no"] != sheet_key:
+                        sheet_key = row["sheet_no"]
+                        writer.start_sheet(row["sheet"])
+                        sheet_row = 0
+                    sheet_row += 1
+                    writer.add_row(sheet_row, row["cells"] or [])
+                    if row["row_no"] and row["row_no"] > 0:
+                        n_rows += 1
+            finish()
+        except Exception:
+            for f in files:
+                if os.path.exists(f["staged"]):
+                    os.remove(f["staged"])
+            raise
+        return BookFiles(files=files)
+
+    def commit(self, messages):
+        published = []
+        keep = set()
+        for m in messages:
+            for f in m.files if m is not None else []:
+                final = os.path.join(self.path, f["name"])
+                os.replace(f["staged"], final)
+                keep.add(f["staged"])
+                published.append({"book": f["book"], "part": f["part"], "n_rows": f["n_rows"],
+                                  "path": final})
+        self._drop_staged()
+        tmp = os.path.join(self.path, f".{self.job}-{MANIFEST}")
+        with open(tmp, "w", encoding="utf-8") as out:
+            for p in sorted(published, key=lambda r: (str(r["book"]), r["part"])):
+                out.write(json.dumps(p, ensure_ascii=False) + "\n")
+        os.replace(tmp, os.path.join(self.path, MANIFEST))
+
+    def abort(self, messages):
+        self._drop_staged()
+
+    def _drop_staged(self):
+        for f in glob.glob(os.path.join(self.path, STAGING, f"{self.job}-*.xlsx")):
+            os.remove(f)
+
+
+def _kind(dtype) -> tuple[str, int]:
+    if isinstance(dtype, StringType):
+        return "string", 0
+    if isinstance(dtype, (LongType,)):
+        return "long", 0
+    if isinstance(dtype, (IntegerType, ShortType, ByteType)):
+        return "int", 0
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return "double", 0
+    if isinstance(dtype, DecimalType):
+        return "decimal", dtype.scale
+    if isinstance(dtype, BooleanType):
+        return "boolean", 0
+    if isinstance(dtype, DateType):
+        return "date", 0
+    if isinstance(dtype, TimestampNTZType):
+        return "timestamp_ntz", 0
+    if isinstance(dtype, TimestampType):
+        return "timestamp", 0
+    raise WorkbookError(f"cannot read workbook cells as {dtype.simpleString()}")
+
+
+class FilePartition(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+class XlsxReader(DataSourceReader):
+    def __init__(self, options, schema: StructType):
+        self.path = options["path"]
+        self.sheet = options.get("sheet")
+        self.header = options.get("header", "true").lower() == "true"
+        self.file_col = options.get("fileNameColumn")
+        self.schema = schema
+
+    def partitions(self):
+        if os.path.isdir(self.path):
+            files = sorted(glob.glob(os.path.join(self.path, "*.xlsx")))
+        else:
+            files = sorted(glob.glob(self.path))
+        return [FilePartition(f) for f in files]
+
+    def read(self, partition):
+        fields = self.schema.fields
+        data_fields = [f for f in fields if f.name != self.file_col]
+        kinds = {f.name: _kind(f.dataType) for f in data_fields}
+        book = WorkbookReader(partition.path)
+        try:
+            sheet = self.sheet or next(iter(book.sheet_parts), None)
+            if sheet not in book.sheet_parts:
+                raise WorkbookError(f"workbook {os.path.basename(partition.path)} has no sheet "
+                                    f"named {sheet!r}")
+            positions = {f.name: i for i, f in enumerate(data_fields)}
+            first = True
+            for row_no, cells in book.rows(sheet):
+                if first and self.header:
+                    first = False
+                    names = {v[1]: k for k, v in cells.items() if v[0] == "s"}
+                    if all(f.name in names for f in data_fields):
+                        positions = {f.name: names[f.name] for f in data_fields}
+                    continue
+                first = False
+                if not cells:
+                    continue
+                out = []
+                for f in fields:
+                    if f.name == self.file_col:
+                        out.append(os.path.basename(partition.path))
+                        continue
+                    kind, scale = kinds[f.name]
+                    try:
+                        out.append(convert(cells.get(positions[f.name]), kind, scale, book.date1904))
+                    except (ValueError, ArithmeticError) as e:
+                        raise WorkbookError(
+                            f"{os.path.basename(partition.path)}: row {row_no}, column {f.name}: "
+                            f"{e}") from e
+                yield tuple(out)
+        finally:
+            book.close()
+
+
+class XlsxDataSource(DataSource):
+    """``spark.read.format("ledgerloom_xlsx")`` and ``df.write.format("ledgerloom_xlsx")``."""
+
+    @classmethod
+    def name(cls):
+        return FORMAT_NAME
+
+    def schema(self):
+        raise WorkbookError("reading workbooks needs a declared schema")
+
+    def writer(self, schema, overwrite):
+        return XlsxWriter(self.options, overwrite)
+
+    def reader(self, schema):
+        return XlsxReader(self.options, schema)
+
+
+def register(spark) -> None:
+    """Register the workbook data source with a session (idempotent)."""
+    from ledgerloom.session import ship_package
+    ship_package(spark)
+    spark.dataSource.register(XlsxDataSource)
