@@ -62,6 +62,17 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
         F.floor(F.max(lag) / F.lit(60_000_000)).cast("long").alias("max_lag_minutes"))
 
 
+def extract_fingerprint(lines: DataFrame, label: str) -> DataFrame:
+    """One-row summary of a till extract, to check copies in other formats agree:
+    rows, distinct rows, total amount, rows without a card, latest extraction."""
+    return lines.agg(
+        F.lit(label).alias("format"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct(*lines.columns)).alias("n_distinct"),
+        F.sum("amount").cast("decimal(18,2)").alias("total_amount"),
+        F.count(F.when(F.col("buyer_id").isNull(), 1)).alias("n_null_buyer"),
+        F.max("extracted_at").alias("max_extracted_at"))
+
+
 PROFILED_TABLES = ["receipt_lines", "buyers", "site_events"]
 
 
