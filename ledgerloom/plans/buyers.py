@@ -358,6 +358,10 @@ def buyer_segments(spark: SparkSession, folder: str, k: int = 5, seed: int = 7)
     x = feats.select("buyer_id", "segment", "recency_days", "frequency", "spend",
                      F.log1p("recency_days").alias("lr"), F.log1p("frequency").alias("lf"),
                      F.log1p(F.greatest("spend", F.lit(0.0))).alias("ls"), *mix_cols)
+    # A fixed row layout makes the seeded k-means start, and so the clusters, repeatable.
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    x = (x.repartitionByRange(n_parts, "buyer_id").sortWithinPartitions("buyer_id")
+         .checkpoint(eager=True))
     vec = VectorAssembler(inputCols=["lr", "lf", "ls", *mix_cols], outputCol="raw").transform(x)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)

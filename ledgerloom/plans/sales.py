@@ -780,15 +780,31 @@ def frequent_products(spark: SparkSession, folder: str, min_share: float = 0.01)
 
 def stratified_audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01,
                             seed: int = 20250101) -> DataFrame:
-    """A ``fraction`` random sample of counted lines in every outlet.
-
-    Each line is kept when a seeded hash of its key falls below the
-    fraction: an independent draw per line, so every outlet is sampled at
-    the same rate, and the same seed gives the same sample whatever the
-    partitioning or retries.
+    """A random ``fraction`` of the counted lines of every outlet, for manual audit.
+
+    Each outlet gets ``round(fraction * n)`` of its ``n`` lines: those with
+    the smallest seeded hash of their key, i.e. a uniformly random subset
+    of that size.  The same seed gives the same sample whatever the
+    partitioning or retries.  Only lines under a generous per-outlet hash
+    threshold are ranked (a few percent of the data); an outlet whose
+    candidates fall short is ranked again over all its lines.
     """
-    c = counted(spark, folder)
-    scale = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), "receipt_id", "line_no"), F.lit(scale))
-    return c.where(h < int(fraction * scale)).select(
+    c = counted(spark, folder).select("receipt_id", "line_no", "outlet_id", "sold_at", "amount")
+    span = float(1 << 62)
+    c = c.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed), "receipt_id", "line_no"),
+                                  F.lit(1 << 62)) / F.lit(span))
+    sizes = c.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("_n")).select(
+        "outlet_id", F.round(F.col("_n") * fraction).cast("long").alias("_k"),
+        F.least(F.lit(1.0), F.lit(fraction) + 6 * F.sqrt(F.lit(fraction) / F.col("_n"))
+                + 10 / F.col("_n")).alias("_t")).checkpoint(eager=True)
+    j = c.join(sizes, "outlet_id")
+    order = [F.col("_u").asc(), F.col("receipt_id").asc(), F.col("line_no").asc()]
+    cand = j.where(F.col("_u") < F.col("_t"))
+    have = cand.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("_c"))
+    short = sizes.join(have, "outlet_id", "left").where(
+        F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k")).select("outlet_id")
+    pool = (cand.join(short, "outlet_id", "left_anti")
+            .unionByName(j.join(short, "outlet_id", "left_semi")))
+    ranked = number_rows(pool, ["outlet_id"], order, name="_pos")
+    return ranked.where(F.col("_pos") <= F.col("_k")).select(
         "receipt_id", "line_no", "outlet_id", "sold_at", "amount")
