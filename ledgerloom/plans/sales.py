@@ -542,21 +542,36 @@ WHERE op_type = 'sale' AND list_price > 0 GROUP BY 1
 """
 
 
-def product_pair_support(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+def _pair_counts(basket: DataFrame) -> DataFrame:
+    a = basket.select("receipt_id", F.col("product_id").alias("product_a"))
+    b = basket.select("receipt_id", F.col("product_id").alias("product_b"))
+    return (a.join(b, "receipt_id").where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_receipts")))
+
+
+def product_pair_support(spark: SparkSession, folder: str, n: int = 100,
+                         seed_products: int = 64) -> DataFrame:
     """The ``n`` product pairs most often bought together on one 2025 receipt.
 
-    Baskets are reduced to distinct (receipt, product) first; pairs come
-    from a self-join on the receipt, counted with a partial aggregate, and
-    only the top ``n`` are kept (a per-partition top-n before the merge).
+    Baskets are distinct (receipt, product) rows.  A pair is on at most as
+    many baskets as its rarer product, so products are pruned before pairs
+    are formed: the pairs among the ``seed_products`` most common products
+    give a lower bound ``L`` on the n-th best pair count, and only products
+    on at least ``L`` baskets can belong to a top pair.  The exact counts
+    of the remaining pairs come from a self-join on the receipt with a
+    partial aggregate, and a per-partition top-n before the final merge.
     """
     cur = current_lines(lines(spark, folder)).where(
         (F.col("op_type") == "sale") & in_year("sold_at", 2025))
-    basket = cur.select("receipt_id", "product_id").distinct()
+    basket = cur.select("receipt_id", "product_id").distinct().checkpoint(eager=True)
     n_baskets = basket.select("receipt_id").distinct().count()
-    a = basket.select("receipt_id", F.col("product_id").alias("product_a"))
-    b = basket.select("receipt_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "receipt_id").where(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_receipts")))
+    support = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s")).checkpoint(eager=True)
+    seeds = support.orderBy(F.col("_s").desc(), "product_id").limit(seed_products).select("product_id")
+    seed_top = (_pair_counts(basket.join(F.broadcast(seeds), "product_id", "left_semi"))
+                .orderBy(F.col("n_receipts").desc()).limit(n).collect())
+    bound = seed_top[-1].n_receipts if len(seed_top) == n else 1
+    keep = support.where(F.col("_s") >= bound).select("product_id")
+    pairs = _pair_counts(basket.join(keep, "product_id", "left_semi"))
     top = pairs.orderBy(F.col("n_receipts").desc(), "product_a", "product_b").limit(n)
     return top.select("product_a", "product_b", "n_receipts",
                       ratio("n_receipts", F.lit(n_baskets)).alias("support"))
