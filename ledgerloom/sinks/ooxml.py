@@ -35,6 +35,13 @@ EPOCH_1904 = dt.datetime(1904, 1, 1)
 # Built-in number format ids, and the first id free for custom formats.
 BUILTIN_FORMATS = {"General": 0, "0": 1, "0.00": 2, "@": 49}
 FIRST_CUSTOM_FORMAT = 164
+# Number formats every workbook declares, in style-index order, so cells
+# rendered ahead of the writer can name their style by position.
+NUMBER_FORMATS = (["General", "0"] + ["0." + "0" * s for s in range(1, 19)]
+                  + ["yyyy-mm-dd", "yyyy-mm-dd hh:mm:ss.000", "@"])
+# Stands for the row number inside pre-rendered cell references; a control
+# character, so it never survives text escaping.
+ROW_PLACEHOLDER = "\x01"
 
 _BAD_XML_CHARS = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 _ESCAPED_RUN = re.compile("_x[0-9A-Fa-f]{4}_")
@@ -108,8 +115,8 @@ class StyleTable:
     """Cell styles (number formats) in order of first use."""
 
     def __init__(self) -> None:
-        self.formats: list[str] = ["General"]
-        self.index: dict[str, int] = {"General": 0}
+        self.formats: list[str] = list(NUMBER_FORMATS)
+        self.index: dict[str, int] = {f: i for i, f in enumerate(NUMBER_FORMATS)}
 
     def style(self, fmt: str | None) -> int:
         if not fmt:
@@ -218,6 +225,16 @@ class WorkbookWriter:
         parts.append("</row>")
         self._emit("".join(parts))
 
+    def add_row_xml(self, row_number: int, cells_xml: str) -> None:
+        """Row ``row_number`` from cells rendered ahead, with ``ROW_PLACEHOLDER``
+        standing for the row number in their references."""
+        if self._out is None:
+            self.start_sheet(None)
+        if row_number > MAX_ROWS:
+            raise WorkbookError(f"row {row_number} is past the sheet limit of {MAX_ROWS}")
+        n = str(row_number)
+        self._emit(f'<row r="{n}">{cells_xml.replace(ROW_PLACEHOLDER, n)}</row>')
+
     def _emit(self, s: str) -> None:
         self._buf.append(s)
         self._size += len(s)

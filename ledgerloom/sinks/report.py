@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from ledgerloom.operators.windows import number_rows
 from ledgerloom.session import work_dir
-from ledgerloom.sinks.ooxml import MAX_ROWS
+from ledgerloom.sinks.ooxml import MAX_COLS, MAX_ROWS
+from ledgerloom.sinks.render import render_cells
 from ledgerloom.sinks.workbook_source import FORMAT_NAME, MANIFEST, register
 
 MAX_DATA_ROWS = MAX_ROWS - 1
@@ -92,6 +93,8 @@ def _sheet_rows(sheet: Sheet, sheet_no: int, book: Column, books: DataFrame | No
                 max_rows: int) -> DataFrame:
     df = sheet.df
     cols = list(sheet.columns or [c for c in df.columns])
+    if len(cols) > MAX_COLS:
+        raise ValueError(f"a sheet holds at most {MAX_COLS} columns, not {len(cols)}")
     schema = {f.name: f.dataType for f in df.schema.fields}
     name_col = F.lit(sheet.name) if isinstance(sheet.name, str) else sheet.name
     base = df.select(book.cast("string").alias("book"), name_col.cast("string").alias("sheet"),
@@ -156,15 +159,18 @@ def build_report(sheets: Sequence[Sheet], book: str | Column = "report",
 def write_xlsx(report: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write report rows as one workbook per (book, part) under ``path``.
 
-    Rows are hash-partitioned by (book, part) so each file has one writer,
-    and sorted by sheet and row inside each partition.  Returns the
+    Cells are rendered to sheet XML by Spark expressions; rows are then
+    hash-partitioned by (book, part) so each file has one writer, and
+    sorted by sheet and row inside each partition.  Returns the
     manifest: one row per file with its data-row count and path.
     """
     spark = report.sparkSession
     register(spark)
     os.makedirs(path, exist_ok=True)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (report.repartition(n, "book", "part")
+    rendered = report.select("book", "part", "sheet_no", "sheet", "row_no",
+                             render_cells(F.col("cells")).alias("xml"))
+    placed = (rendered.repartition(n, "book", "part")
               .sortWithinPartitions("book", "part", "sheet_no", "row_no"))
     (placed.write.format(FORMAT_NAME).mode("append").option("job_id", uuid.uuid4().hex[:12])
      .save(path))

@@ -90,7 +90,10 @@ class XlsxWriter(DataSourceArrowWriter):
                         writer.start_sheet(row["sheet"])
                         sheet_row = 0
                     sheet_row += 1
-                    writer.add_row(sheet_row, row["cells"] or [])
+                    if "xml" in row:
+                        writer.add_row_xml(sheet_row, row["xml"] or "")
+                    else:
+                        writer.add_row(sheet_row, row["cells"] or [])
                     if row["row_no"] and row["row_no"] > 0:
                         n_rows += 1
             finish()
