@@ -12,6 +12,7 @@ from ledgerloom.operators.joins import DuplicateKeyError, assert_unique, lookup,
 from ledgerloom.operators.periods import (
     add_calendar, complete_periods, fill_periods, period_start, period_summary, slice_period,
 )
+from ledgerloom.operators.project import select_rows
 from ledgerloom.operators.windows import (
     calendar_moving_sum, number_rows, period_change, running_measure, share_of_total, top_n,
 )
@@ -23,5 +24,5 @@ __all__ = [
     "connected_groups", "DuplicateKeyError", "assert_unique", "lookup", "match_rows",
     "add_calendar", "complete_periods", "fill_periods", "period_start", "period_summary",
     "slice_period", "calendar_moving_sum", "number_rows", "period_change", "running_measure",
-    "share_of_total", "top_n",
+    "share_of_total", "top_n", "select_rows",
 ]

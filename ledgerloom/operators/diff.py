@@ -13,14 +13,18 @@ def report_diff(old: DataFrame, new: DataFrame, key: Sequence[str], value: str,
                 status: str = "status") -> DataFrame:
     """Label keys as added, removed, changed or unchanged between two runs.
 
-    A full outer join on the key; values are compared null-safely, so two
-    nulls are equal.
+    A full outer join on the key; keys and values are compared null-safely,
+    so a null key is one group in both runs and two null values are equal.
     """
     o = old.select(*key, F.lit(True).alias("_in_old"), F.col(value).alias(old_name))
-    n = new.select(*key, F.lit(True).alias("_in_new"), F.col(value).alias(new_name))
-    j = o.join(n, list(key), "full_outer")
+    n = new.select(*[F.col(k).alias(f"_new_{k}") for k in key], F.lit(True).alias("_in_new"),
+                   F.col(value).alias(new_name))
+    cond = [o[k].eqNullSafe(n[f"_new_{k}"]) for k in key]
+    j = o.join(n, cond, "full_outer")
+    keys = [F.when(F.col("_in_old").isNotNull(), F.col(k)).otherwise(F.col(f"_new_{k}")).alias(k)
+            for k in key]
     label = (F.when(F.col("_in_old").isNull(), "added")
              .when(F.col("_in_new").isNull(), "removed")
              .when(F.col(old_name).eqNullSafe(F.col(new_name)), "unchanged")
              .otherwise("changed"))
-    return j.select(*key, old_name, new_name, label.alias(status))
+    return j.select(*keys, old_name, new_name, label.alias(status))

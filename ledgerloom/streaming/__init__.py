@@ -8,8 +8,9 @@ later start resumes from the checkpoint without repeating or losing rows.
 
 from ledgerloom.streaming.jobs import (
     event_windows_stream, outlet_totals, outlet_totals_stream, quarantine_stream,
-    quarantined_events, run_available, session_windows_stream,
+    quarantined_events, refresh_stream, run_available, session_windows_stream,
 )
 
 __all__ = ["event_windows_stream", "outlet_totals", "outlet_totals_stream", "quarantine_stream",
-           "quarantined_events", "run_available", "session_windows_stream"]
+           "quarantined_events", "refresh_stream", "run_available",
+           "session_windows_stream"]
