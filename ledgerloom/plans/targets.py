@@ -41,7 +41,7 @@ def targets_clean(spark: SparkSession, folder: str) -> DataFrame:
     t = t.where(~all_null & ~header)
     cats = canonical_categories(read_table(spark, folder, "products"))
     t = (t.withColumn("_cat_key", F.lower(F.trim("category")))
-         .join(F.broadcast(cats), "_cat_key", "left"))
+         .join(cats, "_cat_key", "left"))
     typed = clean_columns(t, {m: parse_local_number(m) for m in MONTHS}, order=MONTHS)
     return typed.select(
         "source_file", "row_no", "uploaded_at",
@@ -105,7 +105,7 @@ def valid_plan(spark: SparkSession, folder: str) -> DataFrame:
     outlets = read_table(spark, folder, "outlets").select("outlet_code").distinct()
     cats = read_table(spark, folder, "products").select("category").distinct()
     rows = (long.join(clean, ["source_file", "row_no"])
-            .join(F.broadcast(outlets), "outlet_code").join(F.broadcast(cats), "category"))
+            .join(outlets, "outlet_code").join(cats, "category"))
     newest = Window.partitionBy("plan_year", "outlet_code", "category")
     rows = rows.withColumn("_newest", F.max("uploaded_at").over(newest)).where(
         F.col("uploaded_at") == F.col("_newest"))
