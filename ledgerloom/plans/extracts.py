@@ -1,5 +1,6 @@
 """Checks on the raw extracts themselves: repeats, corrections, late rows,
-column quality, and the routing table of report subscriptions."""
+rejected lines, column quality, and the routing table of report
+subscriptions."""
 
 from __future__ import annotations
 
@@ -11,8 +12,9 @@ from pyspark.sql.types import StringType
 
 from ledgerloom.functions.calendar import wall_to_instant
 from ledgerloom.functions.text import clean_email
-from ledgerloom.operators.dedupe import latest_per_key
+from ledgerloom.operators.dedupe import current_lines, latest_per_key
 from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.ingest import staged_lines
 from ledgerloom.tables import read_table
 
 LINE_KEY = ["receipt_id", "line_no"]
@@ -179,3 +181,35 @@ SELECT outlet_id, CAST(sold_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_li
        CAST(floor(max(lag) / 60000000) AS BIGINT) AS max_lag_minutes
 FROM j GROUP BY 1, 2
 """
+
+
+def rejected_lines_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale day and reason, the till lines whose current version is held back
+    from the current-lines table: amount missing, outlet or product unknown
+    (the first reason that applies, as the ingest job assigns it).
+
+    Shows feed quality next to the reports, which count only accepted lines.
+    """
+    cur = current_lines(read_table(spark, folder, "receipt_lines"))
+    staged = staged_lines(cur, read_table(spark, folder, "outlets"),
+                          read_table(spark, folder, "products"))
+    rejected = staged.where(F.col("reject_reason").isNotNull())
+    return rejected.groupBy("sale_day", "reject_reason").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("receipt_id").alias("n_receipts"),
+        F.count_distinct("outlet_id").alias("n_outlets"))
+
+
+REJECTED_LINES_DAILY_SQL = """
+WITH cur AS (
+  SELECT * FROM receipt_lines
+  QUALIFY row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY extracted_at DESC) = 1),
+r AS (SELECT *, CASE WHEN amount IS NULL THEN 'missing amount'
+        WHEN NOT EXISTS (SELECT 1 FROM outlets o WHERE o.outlet_id = cur.outlet_id) THEN 'unknown outlet'
+        WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = cur.product_id)
+          THEN 'unknown product' END AS reject_reason FROM cur)
+SELECT CAST(sold_at AS DATE) AS sale_day, reject_reason, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(DISTINCT receipt_id) AS BIGINT) AS n_receipts,
+       CAST(count(DISTINCT outlet_id) AS BIGINT) AS n_outlets
+FROM r WHERE reject_reason IS NOT NULL GROUP BY 1, 2
+"""

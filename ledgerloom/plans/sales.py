@@ -823,3 +823,42 @@ def stratified_audit_sample(spark: SparkSession, folder: str, fraction: float =
     ranked = number_rows(pool, ["outlet_id"], order, name="_pos")
     return ranked.where(F.col("_pos") <= F.col("_k")).select(
         "receipt_id", "line_no", "outlet_id", "sold_at", "amount")
+
+# ---------------------------------------------------------------- category mix
+
+
+def category_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of its region's monthly revenue, and the change in
+    that share from the previous calendar month (null when the category sold
+    nothing in the region that month).  The online shop, without a region,
+    is a region of its own; lines of unknown products form a null category.
+    """
+    c = counted(spark, folder)
+    j = lookup(c, read_table(spark, folder, "outlets"), "outlet_id", ["region_name"],
+               table="outlets")
+    j = lookup(j, read_table(spark, folder, "products"), "product_id", ["category"],
+               table="products")
+    m = j.groupBy(month_start("sold_at").alias("month"), "region_name", "category").agg(
+        dec_sum("amount").alias("revenue"))
+    s = share_of_total(m, ["month", "region_name"], "revenue", total="region_revenue",
+                       share="share")
+    w = Window.partitionBy("region_name", "category").orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months(F.col("month"), -1)
+    s = s.withColumn("prev_share", F.when(adjacent, F.lag("share").over(w)))
+    return s.select("month", "region_name", "category", "revenue", "region_revenue", "share",
+                    "prev_share", (F.col("share") - F.col("prev_share")).alias("share_change"))
+
+
+CATEGORY_SHARE_MONTHLY_SQL = LINES_CTE + """
+, m AS (SELECT CAST(date_trunc('month', sold_at) AS DATE) AS month, o.region_name, p.category,
+               CAST(sum(amount) AS DECIMAL(18,2)) AS revenue
+        FROM counted c LEFT JOIN outlets o ON o.outlet_id = c.outlet_id
+        LEFT JOIN products p ON p.product_id = c.product_id GROUP BY 1, 2, 3),
+s AS (SELECT *, CAST(sum(revenue) OVER (PARTITION BY month, region_name) AS DECIMAL(18,2))
+                  AS region_revenue FROM m),
+t AS (SELECT *, CAST(revenue AS DOUBLE) / NULLIF(CAST(region_revenue AS DOUBLE), 0) AS share FROM s)
+SELECT t.month, t.region_name, t.category, t.revenue, t.region_revenue, t.share,
+       v.share AS prev_share, t.share - v.share AS share_change
+FROM t LEFT JOIN t v ON v.region_name IS NOT DISTINCT FROM t.region_name
+  AND v.category IS NOT DISTINCT FROM t.category AND v.month = t.month - INTERVAL 1 MONTH
+"""

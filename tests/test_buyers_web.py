@@ -37,3 +37,9 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rejected_lines_daily(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(X.rejected_lines_daily(spark, folder), folder, X.REJECTED_LINES_DAILY_SQL)

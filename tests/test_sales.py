@@ -39,3 +39,9 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_category_share_monthly(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(P.category_share_monthly(spark, folder), folder, P.CATEGORY_SHARE_MONTHLY_SQL)
