@@ -73,10 +73,11 @@ def weekly_revenue_forecast(spark: SparkSession, folder: str, as_of=dt.datetime(
         "level_ratio")
 
 
-def forecast_accuracy(spark: SparkSession, folder: str, holdout_from=dt.datetime(2025, 12, 1),
-                      horizon: int = 4) -> DataFrame:
-    """Weighted absolute percentage error of the forecast on held-out weeks, next to a
-    last-value baseline: one row with ``wape`` and ``baseline_wape``."""
+def holdout_errors(spark: SparkSession, folder: str, holdout_from: dt.datetime,
+                   horizon: int) -> DataFrame:
+    """Per series and held-out week: the forecast made as of ``holdout_from``, the
+    actual revenue (zero for a week without sales) and the last-value baseline
+    (the series' revenue in the week before the hold-out, zero if none)."""
     fc = weekly_revenue_forecast(spark, folder, holdout_from, horizon)
     first = period_floor(holdout_from, "week")
     end = first + dt.timedelta(weeks=horizon)
@@ -89,8 +90,45 @@ def forecast_accuracy(spark: SparkSession, folder: str, holdout_from=dt.datetime
     last_week = last_week.where(F.col("_lw") == F.lit((first - dt.timedelta(weeks=1)).date()))
     j = (fc.join(actual, ["outlet_id", "category", "week_start"], "left")
          .join(last_week, ["outlet_id", "category"], "left"))
-    a = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
-    return j.agg(
-        (F.sum(F.abs(F.col("forecast").cast("double") - a)) / F.sum(F.abs(a))).alias("wape"),
-        (F.sum(F.abs(F.coalesce(F.col("last_value").cast("double"), F.lit(0.0)) - a))
-         / F.sum(F.abs(a))).alias("baseline_wape"))
+    return j.select("outlet_id", "category", "week_start", "horizon",
+                    F.col("forecast").cast("double").alias("forecast"),
+                    F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("actual"),
+                    F.coalesce(F.col("last_value").cast("double"), F.lit(0.0)).alias("baseline"))
+
+
+def _error_sums() -> list:
+    a = F.col("actual")
+    return [F.sum(F.abs(a)).alias("actual_abs"),
+            F.sum(F.abs(F.col("forecast") - a)).alias("abs_error"),
+            F.sum(F.abs(F.col("baseline") - a)).alias("baseline_abs_error")]
+
+
+def forecast_accuracy(spark: SparkSession, folder: str, holdout_from=dt.datetime(2025, 12, 1),
+                      horizon: int = 4) -> DataFrame:
+    """Weighted absolute percentage error of the forecast on held-out weeks, next to a
+    last-value baseline: one row with ``wape`` and ``baseline_wape``."""
+    e = holdout_errors(spark, folder, holdout_from, horizon).agg(*_error_sums())
+    return e.select((F.col("abs_error") / F.col("actual_abs")).alias("wape"),
+                    (F.col("baseline_abs_error") / F.col("actual_abs")).alias("baseline_wape"))
+
+
+def forecast_accuracy_weekly(spark: SparkSession, folder: str,
+                             holdout_from=dt.datetime(2025, 12, 1), horizon: int = 4) -> DataFrame:
+    """Held-out accuracy of the weekly forecast per region and category.
+
+    The forecast is made as of ``holdout_from`` for ``horizon`` weeks and
+    compared with what was then sold.  ``wape`` is the summed absolute
+    error over the summed absolute actual revenue of the group's series and
+    weeks; ``baseline_wape`` is the same for repeating each series' last
+    week.  The error sums are returned too, so groups can be combined.
+    """
+    e = holdout_errors(spark, folder, holdout_from, horizon)
+    e = lookup(e, read_table(spark, folder, "outlets"), "outlet_id", ["region_name"],
+               table="outlets")
+    g = e.groupBy("region_name", "category").agg(
+        F.count_distinct("outlet_id").alias("n_outlets"), *_error_sums())
+    return g.select("region_name", "category", "n_outlets", "actual_abs", "abs_error",
+                    "baseline_abs_error",
+                    F.try_divide(F.col("abs_error"), F.col("actual_abs")).alias("wape"),
+                    F.try_divide(F.col("baseline_abs_error"), F.col("actual_abs"))
+                    .alias("baseline_wape"))

@@ -50,6 +50,49 @@ def test_forecast_held_out_accuracy(spark, sf001):
     assert acc.baseline_wape is not None
 
 
+HOLDOUT_SQL = COUNTED + """
+, c AS (SELECT k.*, p.category, o.region_name FROM counted k
+        LEFT JOIN products p ON p.product_id = k.product_id
+        LEFT JOIN outlets o ON o.outlet_id = k.outlet_id),
+series AS (SELECT DISTINCT outlet_id, category, region_name FROM c
+           WHERE sold_at < TIMESTAMP '2025-12-01'),
+weeks AS (SELECT unnest([DATE '2025-12-01', DATE '2025-12-08', DATE '2025-12-15',
+                         DATE '2025-12-22']) AS week_start),
+act AS (SELECT outlet_id, category, CAST(date_trunc('week', sold_at) AS DATE) AS week_start,
+               CAST(CAST(sum(amount) AS DECIMAL(18,2)) AS DOUBLE) AS revenue
+        FROM c WHERE sold_at >= TIMESTAMP '2025-11-24' AND sold_at < TIMESTAMP '2025-12-29'
+        GROUP BY 1, 2, 3),
+grid AS (SELECT s.*, w.week_start, coalesce(a.revenue, 0) AS actual,
+                coalesce(b.revenue, 0) AS baseline
+         FROM series s CROSS JOIN weeks w
+         LEFT JOIN act a ON a.outlet_id = s.outlet_id AND a.category IS NOT DISTINCT FROM s.category
+           AND a.week_start = w.week_start
+         LEFT JOIN act b ON b.outlet_id = s.outlet_id AND b.category IS NOT DISTINCT FROM s.category
+           AND b.week_start = DATE '2025-11-24')
+SELECT region_name, category, count(DISTINCT outlet_id) AS n_outlets, sum(abs(actual)) AS actual_abs,
+       sum(abs(baseline - actual)) AS baseline_abs_error
+FROM grid GROUP BY 1, 2
+"""
+
+
+def test_forecast_accuracy_weekly_against_brute_force(spark, sf001):
+    got = FC.forecast_accuracy_weekly(spark, sf001)
+    rows = got.collect()
+    exp = {(r.region_name, r.category): r for r in duck(sf001, HOLDOUT_SQL).itertuples()}
+    assert len(rows) == len(exp) > 0
+    for r in rows:
+        e = exp[(r.region_name, r.category)]
+        assert r.n_outlets == e.n_outlets
+        assert math.isclose(r.actual_abs, e.actual_abs, rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(r.baseline_abs_error, e.baseline_abs_error, rel_tol=1e-9, abs_tol=1e-6)
+    # The groups add up to the chain-wide figures.
+    acc = FC.forecast_accuracy(spark, sf001).first()
+    assert math.isclose(sum(r.abs_error for r in rows) / sum(r.actual_abs for r in rows), acc.wape,
+                        rel_tol=1e-9)
+    assert math.isclose(sum(r.baseline_abs_error for r in rows) / sum(r.actual_abs for r in rows),
+                        acc.baseline_wape, rel_tol=1e-9)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_approx_daily_buyers_within_bounds(spark, request, which):
     folder = request.getfixturevalue(which)
