@@ -1,6 +1,6 @@
 """Reports delivered as workbooks: the flagship weekly revenue book, the
 daily outlet and weekly category reports, plan versus fact, per-recipient
-bursts and the scheduled run a job scheduler calls."""
+bursts, the scheduled run a job scheduler calls and its delivery log."""
 
 from __future__ import annotations
 
@@ -16,12 +16,16 @@ from ledgerloom.functions.text import clean_email
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.periods import in_range
 from ledgerloom.operators.refresh import refresh_daily
+from ledgerloom.plans.extracts import recipient_scope
 from ledgerloom.plans.orders import weekly_revenue_rows
 from ledgerloom.plans.refresh_jobs import daily_outlet_rows as daily_refresh_rows
 from ledgerloom.plans.sales import counted, daily_outlet_rows
 from ledgerloom.plans.targets import plan_fact
 from ledgerloom.session import shared_root, work_dir
-from ledgerloom.sinks.report import Sheet, build_report, deliver, read_xlsx, write_xlsx
+from ledgerloom.sinks.report import (
+    MANIFEST_SCHEMA, Sheet, build_report, deliver, read_xlsx, write_xlsx,
+)
+from ledgerloom.sinks.workbook_source import MANIFEST
 from ledgerloom.tables import read_table
 
 # Sheet name used for rows of outlets without a region (the online shop).
@@ -202,3 +206,50 @@ def scheduled_report_run(spark: SparkSession, folder: str, cadence: str = "day",
                                             F.min("path").alias("path"))
     return (per_book.join(totals, "book", "left")
             .select("book", "n_rows", dec(F.coalesce("revenue", F.lit(0))).alias("revenue"), "path"))
+
+
+def book_files(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Per book of a delivery folder: parts, data rows and bytes on disk.
+
+    Rows come from the run's manifest; sizes from Spark's ``binaryFile``
+    listing with only the file metadata read.
+    """
+    manifest = spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(run_dir, MANIFEST))
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    sizes = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(run_dir)
+             .select(name.alias("_file"), F.col("length").alias("bytes")))
+    files = manifest.select("book", "n_rows", name.alias("_file")).join(sizes, "_file", "left")
+    return files.groupBy("book").agg(F.count(F.lit(1)).alias("n_parts"),
+                                     F.sum("n_rows").cast("long").alias("n_rows"),
+                                     F.sum("bytes").cast("long").alias("bytes"))
+
+
+def recipient_delivery_log(spark: SparkSession, folder: str, cadence: str = "day",
+                           as_of=dt.datetime(2025, 3, 10), deliveries: str | None = None) -> DataFrame:
+    """The log of one scheduled run, one row per due subscription.
+
+    Runs the scheduled delivery, then lists each active subscription of the
+    cadence with the book (its e-mail) it received, how many known outlets
+    it resolved to, the book's parts, data rows and bytes, and a status:
+    ``delivered``, or ``no outlet`` when the subscription names an unknown
+    outlet or a region without outlets (its book, if another subscription
+    shares the e-mail, still goes out).
+    """
+    root = deliveries or os.path.join(shared_root(spark), "scheduled")
+    scheduled_report_run(spark, folder, cadence, as_of, root)
+    run = f"{cadence}-{as_of.strftime('%Y%m%d%H%M')}"
+    rec = due_recipients(spark, folder, cadence=cadence)
+    outlets = read_table(spark, folder, "outlets").select("outlet_id")
+    scope = (recipient_scope(spark, folder).where(F.col("cadence") == cadence)
+             .join(outlets, "outlet_id", "left_semi"))
+    n_outlets = scope.groupBy("recipient_id").agg(F.count_distinct("outlet_id").alias("n_outlets"))
+    log = (rec.select("recipient_id", "report_code", clean_email("email").alias("book"))
+           .join(n_outlets, "recipient_id", "left")
+           .join(book_files(spark, os.path.join(root, run)), "book", "left"))
+    resolved = F.coalesce(F.col("n_outlets"), F.lit(0))
+    status = (F.when(resolved == 0, F.lit("no outlet"))
+              .when(F.col("n_parts").isNotNull(), F.lit("delivered"))
+              .otherwise(F.lit("missing")))
+    return log.select(F.lit(run).alias("run"), "recipient_id", "report_code", "book",
+                      resolved.cast("long").alias("n_outlets"), "n_parts", "n_rows", "bytes",
+                      status.alias("status"))

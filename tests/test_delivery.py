@@ -126,3 +126,70 @@ def test_refresh_removes_emptied_period_and_keeps_others(spark, sf001):
     out = refresh_daily(spark, R.daily_outlet_rows(thinner), "day", target, dt.datetime(2025, 3, 9), 1)
     days = {r.day for r in out.select("day").distinct().collect()}
     assert days == {dt.date(2025, 3, 7), dt.date(2025, 3, 9)}
+
+
+DUE_SCOPE_SQL = """
+WITH r AS (SELECT * FROM recipients WHERE active AND cadence = 'day'),
+s AS (
+  SELECT r.recipient_id, o.outlet_id FROM r JOIN outlets o ON o.outlet_id = r.outlet_id
+  UNION SELECT r.recipient_id, o.outlet_id FROM r JOIN outlets o ON o.region_name = r.region_name
+    WHERE r.outlet_id IS NULL
+  UNION SELECT r.recipient_id, o.outlet_id FROM r CROSS JOIN outlets o
+    WHERE r.outlet_id IS NULL AND r.region_name IS NULL)
+SELECT r.recipient_id, lower(trim(r.email)) AS book, count(s.outlet_id) AS n_outlets
+FROM r LEFT JOIN s USING (recipient_id) GROUP BY 1, 2
+"""
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_recipient_delivery_log(spark, request, which):
+    folder = request.getfixturevalue(which)
+    out = tempfile.mkdtemp(prefix="delivery-log-")
+    log = {r.recipient_id: r for r in D.recipient_delivery_log(spark, folder, deliveries=out).collect()}
+    exp = duck(folder, DUE_SCOPE_SQL)
+    assert len(log) == len(exp) > 0
+    run_dir = os.path.join(out, "day-202503100000")
+    for e in exp.itertuples():
+        r = log[e.recipient_id]
+        assert r.n_outlets == e.n_outlets
+        assert r.status == ("no outlet" if e.n_outlets == 0 else "delivered")
+        if r.n_parts is not None:
+            assert r.book == e.book
+            assert r.bytes > 0 and r.n_parts >= 1
+    # Bytes per book add up to the files of the run.
+    books = {r.book: r.bytes for r in log.values() if r.bytes is not None}
+    on_disk = sum(os.path.getsize(os.path.join(run_dir, f))
+                  for f in os.listdir(run_dir) if f.endswith(".xlsx"))
+    assert sum(books.values()) == on_disk
+
+
+def test_delivery_log_marks_unresolved_subscriptions(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="delivery-log-input-")
+    for t in ("receipt_lines", "outlets"):
+        spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")).write.parquet(
+            os.path.join(folder, f"{t}.parquet"))
+    rec = spark.read.parquet(os.path.join(sf0001, "recipients.parquet"))
+    first = rec.where("active AND cadence = 'day'").orderBy("recipient_id").first()
+    # Made-up subscriptions: an unknown outlet, a region without outlets, and
+    # the unknown outlet again under an e-mail that also has a good subscription.
+    extra = spark.createDataFrame([
+        (900001, "nobody@example.test", 99999999, None),
+        (900002, "nobody2@example.test", None, "No Such Region"),
+        (900003, first.email.upper() + " ", 99999999, None),
+    ], "recipient_id long, email string, outlet_id long, region_name string")
+    extra = (extra.crossJoin(rec.where(F.col("recipient_id") == first.recipient_id)
+                             .drop("recipient_id", "email", "outlet_id", "region_name"))
+             .select(*rec.columns))
+    rec.unionByName(extra).write.parquet(os.path.join(folder, "recipients.parquet"))
+    out = tempfile.mkdtemp(prefix="delivery-log-")
+    log = {r.recipient_id: r for r in D.recipient_delivery_log(spark, folder, deliveries=out).collect()}
+    # A named but unknown outlet gets a book with headers only; an empty region none.
+    assert log[900001].status == "no outlet" and log[900001].n_outlets == 0
+    assert log[900001].n_rows == 0
+    assert log[900002].status == "no outlet" and log[900002].n_outlets == 0
+    assert log[900002].n_parts is None
+    # The shared e-mail still receives its book.
+    assert log[900003].status == "no outlet"
+    assert log[900003].book == log[first.recipient_id].book
+    assert log[900003].n_parts == log[first.recipient_id].n_parts >= 1
+    assert log[first.recipient_id].status == "delivered"
