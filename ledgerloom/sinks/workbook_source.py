@@ -78,23 +78,29 @@ class XlsxWriter(DataSourceArrowWriter):
         sheet_key = None
         try:
             for batch in batches:
-                for row in batch.to_pylist():
-                    key = (row["book"], row["part"])
+                # Columns are converted once per batch, not a dict per row.
+                col = {n: batch.column(n).to_pylist() for n in batch.schema.names}
+                rendered = "xml" in col
+                body = col["xml"] if rendered else col["cells"]
+                for book, part, sheet_no, sheet, row_no, content in zip(
+                        col["book"], col["part"], col["sheet_no"], col["sheet"], col["row_no"],
+                        body):
+                    key = (book, part)
                     if key != current:
                         finish()
                         current, n_rows, sheet_key = key, 0, None
                         staged = os.path.join(staging, f"{self.job}-{uuid.uuid4().hex}.xlsx")
                         writer = WorkbookWriter(staged)
-                    if row["sheet_no"] != sheet_key:
-                        sheet_key = row["sheet_no"]
-                        writer.start_sheet(row["sheet"])
+                    if sheet_no != sheet_key:
+                        sheet_key = sheet_no
+                        writer.start_sheet(sheet)
                         sheet_row = 0
                     sheet_row += 1
-                    if "xml" in row:
-                        writer.add_row_xml(sheet_row, row["xml"] or "")
+                    if rendered:
+                        writer.add_row_xml(sheet_row, content or "")
                     else:
-                        writer.add_row(sheet_row, row["cells"] or [])
-                    if row["row_no"] and row["row_no"] > 0:
+                        writer.add_row(sheet_row, content or [])
+                    if row_no and row_no > 0:
                         n_rows += 1
             finish()
         except Exception:
