@@ -21,10 +21,20 @@ XML_UNSAFE = [chr(c) for c in list(range(0x00, 0x09)) + [0x0B, 0x0C] + list(rang
     + ["\ufffe", "\uffff"]
 
 
+# The same characters as one Java regular-expression class, to test a text once.
+XML_UNSAFE_CLASS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{FFFE}\\x{FFFF}]"
+
+
 def xml_text(v: Column) -> Column:
-    out = F.regexp_replace(v, "_x([0-9A-Fa-f]{4})_", "_x005F_x$1_")
+    """Text escaped for a sheet cell.  The rare escapes run only on texts that
+    need them, so a plain text costs two scans besides the three entity
+    replacements."""
+    out = F.when(F.instr(v, "_x") > 0,
+                 F.regexp_replace(v, "_x([0-9A-Fa-f]{4})_", "_x005F_x$1_")).otherwise(v)
+    unsafe = out
     for ch in XML_UNSAFE:
-        out = F.replace(out, F.lit(ch), F.lit(f"_x{ord(ch):04X}_"))
+        unsafe = F.replace(unsafe, F.lit(ch), F.lit(f"_x{ord(ch):04X}_"))
+    out = F.when(out.rlike(XML_UNSAFE_CLASS), unsafe).otherwise(out)
     out = F.replace(out, F.lit("&"), F.lit("&amp;"))
     out = F.replace(out, F.lit("<"), F.lit("&lt;"))
     return F.replace(out, F.lit(">"), F.lit("&gt;"))

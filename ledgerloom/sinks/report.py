@@ -166,17 +166,20 @@ def build_report(sheets: Sequence[Sheet], book: str | Column = "report",
 def write_xlsx(report: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write report rows as one workbook per (book, part) under ``path``.
 
-    Cells are rendered to sheet XML by Spark expressions; rows are then
-    hash-partitioned by (book, part) so each file has one writer, and
-    sorted by sheet and row inside each partition.  Returns the
+    Rows are spread over all tasks and their cells rendered to sheet XML by
+    Spark expressions; rows are then hash-partitioned by (book, part) so
+    each file has one writer, and sorted by sheet and row inside each
+    partition.  Returns the
     manifest: one row per file with its data-row count and path.
     """
     spark = report.sparkSession
     register(spark)
     os.makedirs(path, exist_ok=True)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rendered = report.select("book", "part", "sheet_no", "sheet", "row_no",
-                             render_cells(F.col("cells")).alias("xml"))
+    # Rows numbered per sheet arrive one sheet to a task; spread them over
+    # all tasks so that rendering, the bulk of the work, runs in parallel.
+    rendered = report.repartition(n).select("book", "part", "sheet_no", "sheet", "row_no",
+                                            render_cells(F.col("cells")).alias("xml"))
     placed = (rendered.repartition(n, "book", "part")
               .sortWithinPartitions("book", "part", "sheet_no", "row_no"))
     (placed.write.format(FORMAT_NAME).mode("append").option("job_id", uuid.uuid4().hex[:12])
