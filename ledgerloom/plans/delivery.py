@@ -166,7 +166,8 @@ def outlet_workbook_burst(spark: SparkSession, folder: str, path: str | None = N
     rec = due_recipients(spark, folder, report_code="daily_outlet")
     outlets = read_table(spark, folder, "outlets")
     scope = subscription_scope(rec, outlets)
-    rows = daily_outlet_rows(spark, folder)
+    # Checkpointed: the report reads the rows twice (sheet sizes, then the rows).
+    rows = daily_outlet_rows(spark, folder).checkpoint(eager=True)
     book_rows = scope.join(rows, "outlet_id")
     books = scope.select("book").distinct()
     kw = {"max_rows": max_rows} if max_rows else {}
