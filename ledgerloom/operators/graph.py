@@ -4,7 +4,8 @@ Records are linked through key nodes (an e-mail, a phone, a card number)
 instead of pairwise: a key held by thousands of records adds thousands of
 edges, not millions of pairs.  Components are found by min-label
 propagation over the bipartite record-key graph, two aggregates and two
-joins per round, with the lineage cut by a checkpoint every few rounds.
+joins per round, with the lineage cut by a checkpoint every few rounds and
+each round's cached labels released once the next round is computed.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ def connected_groups(links: DataFrame, node: str = "node", key: str = "key",
     shared_root(links.sparkSession)
     edges = links.where(F.col(key).isNotNull()).select(node, key).distinct()
     labels = links.select(node).distinct().withColumn("label", F.col(node))
+    cached = None
     for i in range(max_rounds):
         key_label = (edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel")))
         via_key = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("nlabel"))
@@ -35,7 +37,12 @@ def connected_groups(links: DataFrame, node: str = "node", key: str = "key",
             new_labels = new_labels.checkpoint(eager=True)
         else:
             new_labels = new_labels.cache()
-        moved = new_labels.where(F.col("_moved")).limit(1).count()
+        # Counting over every partition materialises this round in full, so
+        # the previous round's cached labels can be released.
+        moved = new_labels.where(F.col("_moved")).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = new_labels if new_labels.storageLevel.useMemory else None
         labels = new_labels.drop("_moved")
         if moved == 0:
             return labels.withColumnRenamed("label", "group")

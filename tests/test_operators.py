@@ -194,3 +194,40 @@ def test_flatten_json_odd_payloads(spark):
                        {"product_id": ("product_id", "bigint"), "qty": ("qty", "int")})
     got = sorted((r.id, r.item_no, r.product_id, r.qty) for r in out.collect())
     assert got == [(1, 1, 7, 2), (1, 2, None, 1), (2, None, None, None), (3, None, None, None)]
+
+
+def test_connected_groups_equal_union_find(spark):
+    from ledgerloom.operators import connected_groups
+
+    # Made-up links: a chain of 12 nodes joined pairwise by keys (many rounds),
+    # a hot key shared by 200 nodes, two nodes without keys and a lone pair.
+    links = [(i, f"chain{i}") for i in range(12)] + [(i + 1, f"chain{i}") for i in range(11)]
+    links += [(100 + i, "hot") for i in range(200)] + [(150, "bridge"), (7, "bridge")]
+    links += [(500, None), (501, None), (600, "pair"), (601, "pair")]
+    df = spark.createDataFrame(links, "node long, key string")
+    got = {r.node: r.group for r in connected_groups(df, checkpoint_every=2).collect()}
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for n, k in links:
+        find(n)
+        if k is not None:
+            by_key.setdefault(k, []).append(n)
+    for members in by_key.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    exp = {n: min(ms) for ms in groups.values() for n in ms}
+    assert got == exp
+    assert got[299] == 0 and got[500] == 500 and got[601] == 600
