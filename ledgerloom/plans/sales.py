@@ -862,3 +862,49 @@ SELECT t.month, t.region_name, t.category, t.revenue, t.region_revenue, t.share,
 FROM t LEFT JOIN t v ON v.region_name IS NOT DISTINCT FROM t.region_name
   AND v.category IS NOT DISTINCT FROM t.category AND v.month = t.month - INTERVAL 1 MONTH
 """
+
+
+def promo_uplift_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Monday week and category, sales lines with a promo code against those
+    without: lines, revenue and units of each, the promo share of revenue,
+    and the mean line amount of each side, to judge promotions.
+
+    Only counted sale lines take part (returns and voids do not); a blank
+    code counts as none.  One pass with conditional aggregates.
+    """
+    c = counted(spark, folder).where(F.col("op_type") == "sale")
+    j = lookup(c, read_table(spark, folder, "products"), "product_id", ["category"],
+               table="products")
+    promo = F.coalesce(F.trim(F.col("promo_code")) != "", F.lit(False))
+
+    def side(cond, name):
+        return [F.count(F.when(cond, 1)).alias(f"{name}_lines"),
+                dec(F.coalesce(F.sum(F.when(cond, F.col("amount"))), F.lit(0))).alias(f"{name}_revenue"),
+                dec(F.coalesce(F.sum(F.when(cond, F.col("qty"))), F.lit(0)), 18, 3).alias(f"{name}_qty")]
+
+    g = j.groupBy(week_start("sold_at").alias("week_start"), "category").agg(
+        *side(promo, "promo"), *side(~promo, "plain"))
+    return g.select("*",
+                    ratio("promo_revenue", F.col("promo_revenue") + F.col("plain_revenue"))
+                    .alias("promo_share"),
+                    ratio("promo_revenue", "promo_lines").alias("promo_avg_line"),
+                    ratio("plain_revenue", "plain_lines").alias("plain_avg_line"))
+
+
+PROMO_UPLIFT_WEEKLY_SQL = LINES_CTE + """
+, s AS (SELECT c.*, p.category, coalesce(trim(promo_code) <> '', false) AS promo
+        FROM counted c LEFT JOIN products p ON p.product_id = c.product_id WHERE op_type = 'sale'),
+g AS (SELECT CAST(date_trunc('week', sold_at) AS DATE) AS week_start, category,
+        CAST(count(*) FILTER (WHERE promo) AS BIGINT) AS promo_lines,
+        CAST(coalesce(sum(amount) FILTER (WHERE promo), 0) AS DECIMAL(18,2)) AS promo_revenue,
+        CAST(coalesce(sum(qty) FILTER (WHERE promo), 0) AS DECIMAL(18,3)) AS promo_qty,
+        CAST(count(*) FILTER (WHERE NOT promo) AS BIGINT) AS plain_lines,
+        CAST(coalesce(sum(amount) FILTER (WHERE NOT promo), 0) AS DECIMAL(18,2)) AS plain_revenue,
+        CAST(coalesce(sum(qty) FILTER (WHERE NOT promo), 0) AS DECIMAL(18,3)) AS plain_qty
+      FROM s GROUP BY 1, 2)
+SELECT *, CAST(promo_revenue AS DOUBLE) / NULLIF(CAST(promo_revenue + plain_revenue AS DOUBLE), 0)
+            AS promo_share,
+       CAST(promo_revenue AS DOUBLE) / NULLIF(promo_lines, 0) AS promo_avg_line,
+       CAST(plain_revenue AS DOUBLE) / NULLIF(plain_lines, 0) AS plain_avg_line
+FROM g
+"""

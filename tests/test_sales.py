@@ -45,3 +45,10 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_category_share_monthly(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(P.category_share_monthly(spark, folder), folder, P.CATEGORY_SHARE_MONTHLY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_promo_uplift_weekly(spark, request, which):
+    folder = request.getfixturevalue(which)
+    n = assert_same(P.promo_uplift_weekly(spark, folder), folder, P.PROMO_UPLIFT_WEEKLY_SQL)
+    assert n > 0
