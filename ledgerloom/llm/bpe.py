@@ -5,8 +5,9 @@ byte.  It rests on one fact about byte-pair encoding: a word's encoding is
 the encoding of some prefix followed by one token, and a token may follow
 another exactly when the two stay apart if merged alone.  A state therefore
 holds the prefixes that a longer token could still start from, each with its
-last token and the tokens not yet written.  Tokens are written once all of
-them agree, at the latest after as many bytes as the longest token has.
+last token; none is further back than the longest token.  Each step writes
+the token with which the bytes so far end.  At the end of the word, which is
+as far as merges reach, these markers name its tokens from last to first.
 
 States are built when a text first needs them and then kept, so the
 transducer is determinised only as far as the texts go.  Decoding feeds the
@@ -19,6 +20,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
@@ -34,9 +36,9 @@ from ledgerloom.tables import read_table
 #: How these vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose tokens, and transitions which, a task remembers before it starts afresh.
-KEPT_WORDS = 200_000
-KEPT_STEPS = 600_000
+#: Parts of texts, and transitions, that a task remembers before it starts afresh.
+KEPT_PARTS = 300_000
+KEPT_STEPS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -63,89 +65,144 @@ class Transducer:
                 node = self.children[node][byte]
             self.token_at[node] = rank
         self.apart: dict[tuple[int, int], bool] = {}
+        self.made_of: dict[int, tuple[int, int] | None] = {}
         self.forget()
 
     def forget(self) -> None:
         """Drop all states but the first."""
-        start = ((0, -1, ()),)
+        start = ((0, -1),)
         self.states = [start]
         self.number = {start: 0}
-        self.steps: dict[tuple[int, int], tuple[int, tuple[int, ...]]] = {}
+        self.steps: dict[int, tuple[int, int]] = {}
 
-    def merge(self, word: bytes) -> list[int]:
+    def merge(self, word: bytes, down_to: int = 1) -> list[int]:
         """Plain byte-pair merging: the lowest-ranked neighbours first, from the left."""
         parts = [word[i:i + 1] for i in range(len(word))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             rank, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 60:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
+    def halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes ``token``; none if no merge leads to it."""
+        if token not in self.made_of:
+            parts = self.merge(self.bytes_of[token], down_to=2)
+            self.made_of[token] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return self.made_of[token]
+
     def may_follow(self, last: int, token: int) -> bool:
         """Whether ``token`` can stand right after ``last`` (-1: at the start of a word)."""
         known = self.apart.get((last, token))
         if known is None:
-            pair = [token] if last < 0 else [last, token]
-            known = self.apart[last, token] = self.merge(b"".join(self.bytes_of[t] for t in pair)) == pair
+            known = self.apart[last, token] = self.stay_apart(last, token)
         return known
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Build one transition: the next state, and the tokens written on the way."""
-        going, ended = [], None
-        for node, last, waiting in self.states[state]:
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Go back through the merges at the border of two tokens.
+
+        At each stage the tokens that met there would have merged if their
+        rank came before the next merge on either side; of equal ranks, the
+        one further left comes first.
+        """
+        bytes_of, ranks = self.bytes_of, self.ranks
+        if len(bytes_of[right]) > 1 and not self.halves(right):
+            return False
+        if left < 0:
+            return True
+        next_left = next_right = 1 << 60
+        while True:
+            a, b = bytes_of[left], bytes_of[right]
+            rank = ranks.get(a + b)
+            if rank is not None and rank < next_left and rank <= next_right:
+                return False
+            if len(a) > 1 and (len(b) == 1 or left > right):
+                next_left, left = left, self.halves(left)[1]
+            elif len(b) > 1:
+                next_right, right = right, self.halves(right)[0]
+            else:
+                return True
+
+    def step(self, state: int, byte: int) -> tuple[int, int]:
+        """Build one transition: the next state, and the token with which the bytes so far end."""
+        going, ended = [], -1
+        for node, last in self.states[state]:
             node = self.children[node].get(byte)
             if node is None:
                 continue
             token = self.token_at[node]
-            if token >= 0 and self.may_follow(last, token):
-                ended = (0, token, (*waiting, token))
+            if token >= 0 and ended < 0 and self.may_follow(last, token):
+                ended = token
             if self.children[node]:
-                going.append((node, last, waiting))
-        branches = [*going, ended]
-        agreed = 0
-        shortest = min(len(b[2]) for b in branches)
-        while agreed < shortest and len({b[2][agreed] for b in branches}) == 1:
-            agreed += 1
-        written = ended[2][:agreed]
-        reached = tuple((node, last, waiting[agreed:]) for node, last, waiting in branches)
+                going.append((node, last))
+        reached = (*going, (0, ended))
         number = self.number.setdefault(reached, len(self.states))
         if number == len(self.states):
             self.states.append(reached)
-        self.steps[state, byte] = number, written
-        return number, written
+        self.steps[state << 8 | byte] = number, ended
+        return number, ended
 
-    def encode(self, word: bytes) -> tuple[int, ...]:
+    def encode(self, word: bytes) -> list[int]:
         if word in self.ranks:
-            return (self.ranks[word],)
+            return [self.ranks[word]]
         if len(self.steps) > KEPT_STEPS:
             self.forget()
             self.apart.clear()
-        state, out, steps = 0, [], self.steps
+        state, ended, known = 0, [], self.steps.get
         for byte in word:
-            state, written = steps.get((state, byte)) or self.step(state, byte)
-            if written:
-                out += written
-        return (*out, *self.states[state][-1][2])
+            state, token = known(state << 8 | byte) or self.step(state, byte)
+            ended.append(token)
+        at, tokens = len(word), []
+        while at:
+            token = ended[at - 1]
+            tokens.append(token)
+            at -= len(self.bytes_of[token])
+        tokens.reverse()
+        return tokens
 
 
-class WordTokens(dict):
-    """Tokens of words already met; a new word goes through the transducer."""
+class UnevenBlanks(Exception):
+    """A text has blanks that belong together, so it can't be cut at each of them."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+
+class Encoder(dict):
+    """Encodes texts; remembers the token ids, packed as bytes, of what stood between two blanks.
+
+    A blank between two other characters always begins a new piece of the
+    split pattern.  A text with only such blanks is therefore cut at them,
+    and the pattern runs once for each distinct part instead of on every text.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.transducer = Transducer(ranks)
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= KEPT_WORDS:
+        # The pattern's white space is Unicode's, which leaves out the separators U+001C to U+001F.
+        self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
+
+    def __missing__(self, part: str) -> bytes:
+        if part.strip() != part or not part:
+            raise UnevenBlanks
+        if len(self) >= KEPT_PARTS:
+            # Parts still in use move over from the earlier half as they come up again.
+            self.earlier = dict(self)
             self.clear()
-        tokens = self[word] = self.transducer.encode(word.encode())
-        return tokens
+        packed = self[part] = self.earlier.get(part) or self.whole(" " + part)
+        return packed
 
+    def whole(self, text: str) -> bytes:
+        encode = self.transducer.encode
+        return array("i", chain.from_iterable([encode(piece.encode()) for piece in self.pieces(text)])).tobytes()
 
-def splitter(pattern: str = SPLIT_PATTERN) -> regex.Pattern:
-    r"""The split pattern with ``\s`` as Unicode's White_Space, which leaves out the separators U+001C to U+001F."""
-    return regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+    def encode(self, text: str) -> bytes:
+        head, *parts = text.split(" ")
+        if head and head[-1].isspace():
+            return self.whole(text)
+        try:
+            return self.whole(head) + b"".join(map(self.__getitem__, parts))
+        except UnevenBlanks:
+            return self.whole(text)
 
 
 def decode_stream(tokens: Iterable[int], bytes_of: dict[int, bytes], at_once: int = 1 << 16) -> Iterator[str]:
@@ -166,14 +223,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", p
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, split = WordTokens(shared.value), splitter(pattern)
+        encoder = Encoder(shared.value, pattern)
         for batch in batches:
-            lists = []
-            for value in batch.column(text):
-                words = split.findall(value.as_py() or "")
-                lists.append(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32))
-            ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*lists, np.empty(0, np.int32)])))
+            packed = [encoder.encode(value.as_py() or "") for value in batch.column(text)]
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_pydict(with_columns(batch, {"tokens": tokens}))
 
     return docs.mapInArrow(encode, schema_with(docs, "tokens array<int>"))
