@@ -1,11 +1,9 @@
-"""Connected groups of records that share identifying keys.
-
-Records are linked through key nodes (an e-mail, a phone, a card number)
-instead of pairwise: a key held by thousands of records adds thousands of
-edges, not millions of pairs.  Components are found by min-label
-propagation over the bipartite record-key graph, two aggregates and two
-joins per round, with the lineage cut by a checkpoint every few rounds and
-each round's cached labels released once the next round is computed.
+"""Connected groups of records, in a number of rounds that grows with the logarithm of chain length.
+
+Each round points every node's larger neighbours, then its smaller ones, at
+its least neighbour, until every group is a star around its least node.
+Both steps are an aggregate and a join over edges, so a node with millions
+of neighbours adds edges, not pairs, and its rows may spread over tasks.
 """
 
 from __future__ import annotations
@@ -13,37 +11,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import shared_root
+from ledgerloom.storage import Scratch
+
+
+def _point_at_least(edges: DataFrame, with_node: bool) -> DataFrame:
+    """Edges ``(a, b)``, a > b kept: link each b-side neighbour of a node to the node's least neighbour."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    joined = edges.join(least, "a")
+    if with_node:  # neighbours below the node, and the node itself
+        moved = joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        return moved.union(least.select("a", F.col("least").alias("b")))
+    return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, group)`` for every node of ``edges``; ``group`` is the least node it reaches.
+
+    Edges may repeat, point either way or lead back to their node; those with
+    a null end are ignored.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    given = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    down = scratch.store(given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    alone = down.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("group"))
+    given, down = down, down.where("a > b")
+    stars, before = None, None
+    while True:
+        both = down.union(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _point_at_least(both, with_node=False).distinct()
+        small = _point_at_least(large, with_node=True).distinct()
+        earlier, stars = stars, scratch.store(small)
+        now = tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+        if earlier is not None:
+            scratch.drop(earlier)
+        if now == before:
+            break
+        down, before = stars, now
+    members = stars.select(F.col("a").alias("node"), F.col("b").alias("group"))
+    centres = stars.select(F.col("b").alias("node"), F.col("b").alias("group"))
+    return members.union(centres).union(alone).groupBy("node").agg(F.min("group").alias("group"))
 
 
-def connected_groups(links: DataFrame, node: str = "node", key: str = "key",
-                     max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_groups(links: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label every node with the least node id of its connected group.
 
-    ``links`` holds one row per (node, key); nodes with no key should appear
-    with a null key and form groups of their own.  Returns ``(node, group)``.
+    ``links`` holds one row per (node, key).  Nodes with the same key are
+    linked through the least of them, never pairwise.  Nodes with no key
+    should appear with a null key and form groups of their own.  Returns
+    ``(node, group)``.
     """
-    shared_root(links.sparkSession)
-    edges = links.where(F.col(key).isNotNull()).select(node, key).distinct()
-    labels = links.select(node).distinct().withColumn("label", F.col(node))
-    cached = None
-    for i in range(max_rounds):
-        key_label = (edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel")))
-        via_key = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("nlabel"))
-        new_labels = (labels.join(via_key, node, "left")
-                      .select(node, F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                              (F.col("nlabel") < F.col("label")).alias("_moved")))
-        if (i + 1) % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint(eager=True)
-        else:
-            new_labels = new_labels.cache()
-        # Counting over every partition materialises this round in full, so
-        # the previous round's cached labels can be released.
-        moved = new_labels.where(F.col("_moved")).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = new_labels if new_labels.storageLevel.useMemory else None
-        labels = new_labels.drop("_moved")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "group")
-    raise RuntimeError(f"key groups did not settle in {max_rounds} rounds")
+    keyed = links.where(F.col(key).isNotNull())
+    centre = keyed.groupBy(key).agg(F.min(node).alias("_centre"))
+    edges = keyed.join(centre, key).select(F.col(node).alias("a"), F.col("_centre").alias("b"))
+    alone = links.where(F.col(key).isNull()).select(F.col(node).alias("a"), F.col(node).alias("b"))
+    return connected_components(edges.union(alone)).select(F.col("node").alias(node), "group")

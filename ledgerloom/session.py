@@ -50,8 +50,8 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and checkpoints.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for job outputs and checkpoints, as Spark names it.
 
     It is ``spark.checkpoint.dir`` as the cluster sets it.  Only a local
     session without that setting gets a fresh folder of its own; on a
@@ -72,7 +72,12 @@ def shared_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(root)
-    return strip_scheme(root)
+    return root
+
+
+def shared_root(spark: SparkSession) -> str:
+    """``checkpoint_folder`` as a plain path, for files that a mounted folder holds."""
+    return strip_scheme(checkpoint_folder(spark))
 
 
 def strip_scheme(path: str) -> str:

@@ -205,7 +205,7 @@ def test_connected_groups_equal_union_find(spark):
     links += [(100 + i, "hot") for i in range(200)] + [(150, "bridge"), (7, "bridge")]
     links += [(500, None), (501, None), (600, "pair"), (601, "pair")]
     df = spark.createDataFrame(links, "node long, key string")
-    got = {r.node: r.group for r in connected_groups(df, checkpoint_every=2).collect()}
+    got = {r.node: r.group for r in connected_groups(df).collect()}
 
     parent = {}
 
@@ -231,3 +231,15 @@ def test_connected_groups_equal_union_find(spark):
     exp = {n: min(ms) for ms in groups.values() for n in ms}
     assert got == exp
     assert got[299] == 0 and got[500] == 500 and got[601] == 600
+
+
+def test_long_chains_and_stars_resolve(spark):
+    from ledgerloom.operators.graph import connected_components
+
+    chain = [(i + 1, i) for i in range(1500)]
+    star = [(5000, 5001 + i) for i in range(300)]
+    odd = [(9000, 9000), (None, 3), (9100, 9101), (9101, 9100), (9100, 9101)]
+    edges = spark.createDataFrame(chain[::2] + star + odd + chain[1::2], "a bigint, b bigint")
+    got = {r["node"]: r["group"] for r in connected_components(edges).collect()}
+    assert {got[i] for i in range(1501)} == {0} and {got[5000 + i] for i in range(301)} == {5000}
+    assert got[9000] == 9000 and got[9101] == 9100 and len(got) == 1501 + 301 + 3
