@@ -41,6 +41,11 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that nothing uses yet."""
+    return join(checkpoint_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 class Scratch:
     """Intermediate tables of one job, written once under the shared folder.
 
@@ -51,7 +56,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.folder = join(checkpoint_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+        self.folder = new_folder(spark, name)
         self.written = 0
         self.paths: dict[int, str] = {}
 
