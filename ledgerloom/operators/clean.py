@@ -25,10 +25,13 @@ def clean_columns(df: DataFrame, rules: Mapping[str, tuple[Column, Column]],
 
 
 def json_valid(c) -> Column:
-    """True when text is a JSON document (object or array), false when null or broken."""
+    """True when text is one JSON value and nothing more, false when null or broken."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.json_object_keys(col).isNotNull()
-                      | F.json_array_length(col).isNotNull(), F.lit(False))
+    # Spark's JSON functions overlook text after the value.  Inside brackets and
+    # braces it becomes an error, and so do several values or none.
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"value":'), col, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & closed, F.lit(False))
 
 
 def json_field(c, path: str, dtype: str) -> Column:
@@ -37,20 +40,19 @@ def json_field(c, path: str, dtype: str) -> Column:
     return F.get_json_object(col, path).try_cast(dtype)
 
 
-def flatten_json(df: DataFrame, column: str, array_path: str, element_schema: str,
+def flatten_json(df: DataFrame, column: str, array_path: str,
                  fields: Mapping[str, tuple[str, str]], index: str = "item_no") -> DataFrame:
     """One row per element of the JSON array at ``array_path`` in ``column``.
 
-    Rows without the array, or with an empty one, stay as a single row with
-    null element fields (``explode_outer``).  ``element_schema`` lists the
-    element fields as ``name:string,...``; ``fields`` maps output names to
-    ``(element field, type)``, converted leniently.
+    Elements are numbered from 1 by their place, also null ones and those
+    that aren't objects, whose fields are null.  Rows where the path holds
+    no array, or an empty one, stay as a single row with null fields and
+    number.  ``fields`` maps output names to ``(element field, type)``,
+    converted leniently.
     """
-    arr = F.from_json(F.get_json_object(F.col(column), array_path),
-                      f"array<struct<{element_schema}>>")
-    exploded = df.select("*", F.posexplode_outer(arr).alias("_pos", "_item"))
-    out = exploded
+    found = F.get_json_object(F.col(column), array_path)
+    items = F.when(F.json_array_length(found).isNotNull(), F.from_json(found, "array<string>"))
+    out = df.select("*", F.posexplode_outer(items).alias("_pos", "_item"))
     for name, (field, dtype) in fields.items():
-        out = out.withColumn(name, F.col("_item").getField(field).try_cast(dtype))
-    return (out.withColumn(index, F.when(F.col("_item").isNotNull(), F.col("_pos") + 1).cast("int"))
-            .drop("_pos", "_item"))
+        out = out.withColumn(name, json_field("_item", f"$.{field}", dtype))
+    return out.withColumn(index, (F.col("_pos") + 1).cast("int")).drop("_pos", "_item")

@@ -12,24 +12,28 @@ and merging batches in any grouping of ordered runs gives the same table.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedupe import latest_per_key
 from ledgerloom.session import shared_root
+from ledgerloom.storage import exists, join, names
 
 
-def table_exists(path: str) -> bool:
-    return os.path.isdir(path) and any(
-        not n.startswith(("_", ".")) for n in os.listdir(path))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return any(not n.startswith(("_", ".")) for n in names(spark, path))
 
 
 def _partition_folder(target: str, col: str, value) -> str:
     text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
-    return os.path.join(target, f"{col}={text}")
+    return join(target, f"{col}={text}")
+
+
+def _grouped(rows: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of one partition together, so that it gets few files; Spark splits a large one."""
+    return rows.hint("rebalance", partition_col)
 
 
 def merge_latest(batch: DataFrame, target: str, key: Sequence[str], order: Sequence,
@@ -38,9 +42,9 @@ def merge_latest(batch: DataFrame, target: str, key: Sequence[str], order: Seque
     spark = batch.sparkSession
     shared_root(spark)
     schema = batch.schema
-    if not table_exists(target):
+    if not table_exists(spark, target):
         merged = latest_per_key(batch, key, order, ascending)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(target)
+        _grouped(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(target)
         return
     current = spark.read.schema(schema).parquet(target)
     batch_keys = batch.select(*key).distinct()
@@ -48,7 +52,7 @@ def merge_latest(batch: DataFrame, target: str, key: Sequence[str], order: Seque
     affected = batch.select(partition_col).union(touched).distinct().checkpoint(eager=True)
     old = current.join(affected, partition_col, "left_semi")
     merged = latest_per_key(old.unionByName(batch), key, order, ascending).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_grouped(merged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
     kept = merged.select(partition_col).distinct()
     emptied = affected.join(kept, partition_col, "left_anti").collect()
@@ -56,34 +60,26 @@ def merge_latest(batch: DataFrame, target: str, key: Sequence[str], order: Seque
                                                         if f.name != partition_col]))
     for row in emptied:
         folder = _partition_folder(target, partition_col, row[0])
-        if os.path.isdir(folder):
+        if exists(spark, folder):
             empty.write.mode("overwrite").parquet(folder)
 
 
 def read_table_at(batch_schema, spark, target: str) -> DataFrame:
     """The merged table with the batch schema (partition column typed as declared)."""
-    if not table_exists(target):
+    if not table_exists(spark, target):
         return spark.createDataFrame([], batch_schema)
     return spark.read.schema(batch_schema).parquet(target).select(*batch_schema.fieldNames())
 
 
-def committed_marks(target: str) -> list[int]:
-    """Batch marks recorded by ``mark_committed`` for ``target``."""
-    folder = os.path.join(target, "_committed")
-    if not os.path.isdir(folder):
-        return []
-    return sorted(int(n) for n in os.listdir(folder) if n.isdigit())
-
-
-def mark_committed(target: str, mark: int) -> None:
-    """Record that every batch up to ``mark`` is merged (written after the merge)."""
-    folder = os.path.join(target, "_committed")
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, str(int(mark))), "w", encoding="utf-8") as f:
-        f.write(str(int(mark)))
+def mark_committed(batch: DataFrame, target: str, batch_col: str) -> None:
+    """Record each batch of ``batch`` as merged into ``target`` (written after the merge)."""
+    batch.select(batch_col).distinct().coalesce(1).write.mode("append").parquet(join(target, "_committed"))
 
 
 def pending(batch: DataFrame, target: str, batch_col: str) -> DataFrame:
-    """Rows of batches after the last committed mark (all rows when none)."""
-    marks = committed_marks(target)
-    return batch.where(F.col(batch_col) > marks[-1]) if marks else batch
+    """Rows of batches not yet merged into ``target``, in whatever order batches arrive."""
+    spark, folder = batch.sparkSession, join(target, "_committed")
+    if not exists(spark, folder):
+        return batch
+    done = spark.read.schema(batch.select(batch_col).schema).parquet(folder).distinct()
+    return batch.join(done, batch_col, "left_anti").select(*batch.columns)

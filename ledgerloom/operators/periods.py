@@ -101,8 +101,10 @@ def fill_periods(df: DataFrame, keys: DataFrame, period: str, start, end, grain:
     else:
         lo, hi = F.lit(s.date()), F.lit(e.date())
     grid = keys.withColumn(period, F.explode(F.sequence(lo, hi, F.expr(step))))
-    key_cols = [c for c in keys.columns]
-    out = grid.join(df, key_cols + [period], "left")
+    # Null keys are keys too.
+    data = df.withColumnsRenamed({c: f"_data_{c}" for c in grid.columns})
+    same = [F.col(c).eqNullSafe(F.col(f"_data_{c}")) for c in grid.columns]
+    out = grid.join(data, same, "left").drop(*[f"_data_{c}" for c in grid.columns])
     return out.fillna({k: v for k, v in fill.items()})
 
 

@@ -72,6 +72,10 @@ def top_n(df: DataFrame, order: Sequence, n: int, by: Sequence[str] | None = Non
     rows before the shuffle; ``ties=True`` keeps rows tied with the n-th.
     """
     order_cols = [_col(c) for c in order]
+    if not by and ties:
+        # Spark cuts each partition to its own leading rows before they meet.
+        ranked = df.withColumn(rank, F.rank().over(Window.orderBy(*order_cols)).cast("int"))
+        return ranked.where(F.col(rank) <= n)
     if not by:
         w = Window.orderBy(*order_cols)
         top = df.orderBy(*order_cols).limit(n)

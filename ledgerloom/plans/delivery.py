@@ -169,7 +169,8 @@ def outlet_workbook_burst(spark: SparkSession, folder: str, path: str | None = N
     # Checkpointed: the report reads the rows twice (sheet sizes, then the rows).
     rows = daily_outlet_rows(spark, folder).checkpoint(eager=True)
     book_rows = scope.join(rows, "outlet_id")
-    books = scope.select("book").distinct()
+    # Also a subscriber whose scope holds no outlet gets a book.
+    books = rec.select(clean_email("email").alias("book")).distinct()
     kw = {"max_rows": max_rows} if max_rows else {}
     report = build_report([Sheet("daily outlet", book_rows, ["day", "outlet_id"],
                                  columns=rows.columns)], book=F.col("book"), books=books, **kw)
@@ -198,7 +199,8 @@ def scheduled_report_run(spark: SparkSession, folder: str, cadence: str = "day",
     rec = due_recipients(spark, folder, cadence=cadence)
     scope = subscription_scope(rec, read_table(spark, folder, "outlets"))
     book_rows = scope.join(period, "outlet_id")
-    books = scope.select("book").distinct()
+    # Also a subscriber whose scope holds no outlet gets a book.
+    books = rec.select(clean_email("email").alias("book")).distinct()
     report = build_report([Sheet("outlets", book_rows, ["outlet_id"], columns=period.columns)],
                           book=F.col("book"), books=books)
     manifest = write_xlsx(report, os.path.join(root, f"{cadence}-{stamp}"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.merge import mark_committed, merge_latest, pending, read_table_at
 from ledgerloom.plans.buyers import normalised_buyers
 from ledgerloom.plans.web import typed_events
-from ledgerloom.session import work_dir
+from ledgerloom.storage import new_folder
 from ledgerloom.tables import read_table
 
 LINE_COLUMNS = ["receipt_id", "line_no", "outlet_id", "sold_at", "buyer_id", "product_id", "qty",
@@ -53,19 +53,18 @@ def staged_lines(lines: DataFrame, outlets: DataFrame, products: DataFrame) -> D
 
 def ingest_receipt_lines(spark: SparkSession, lines: DataFrame, outlets: DataFrame,
                          products: DataFrame, target: str) -> None:
-    """Merge the extract batches after the last committed one into ``target``.
+    """Merge the extract batches that ``target`` doesn't hold yet, in any order of arrival.
 
-    A line's newest extraction replaces older ones, repeats count once; the
-    last batch merged is recorded only after the merge succeeds, so a
-    stopped run resumes from the last committed batch.
+    A line's newest extraction replaces older ones, repeats count once; each
+    batch is recorded only after the merge succeeds, so a stopped run
+    merges its batches again.
     """
     todo = pending(lines, target, "extract_batch").checkpoint(eager=True)
-    top = todo.agg(F.max("extract_batch")).first()[0]
-    if top is None:
+    if todo.isEmpty():
         return
     merge_latest(staged_lines(todo, outlets, products), target, ["receipt_id", "line_no"],
                  ["extracted_at"], "sale_day")
-    mark_committed(target, top)
+    mark_committed(todo, target, "extract_batch")
 
 
 def current_lines_table(spark: SparkSession, target: str, schema) -> DataFrame:
@@ -84,7 +83,7 @@ def receipt_extract_ingest(spark: SparkSession, folder: str, target: str | None
     lines = read_table(spark, folder, "receipt_lines")
     outlets = read_table(spark, folder, "outlets")
     products = read_table(spark, folder, "products")
-    target = target or work_dir(spark, "current_lines")
+    target = target or new_folder(spark, "current_lines")
     ingest_receipt_lines(spark, lines, outlets, products, target)
     schema = staged_lines(lines, outlets, products).schema
     return current_lines_table(spark, target, schema)
@@ -128,7 +127,7 @@ def staged_buyers_schema(spark: SparkSession, log_schema):
 def buyer_master_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply the whole CRM change log to a buyer master and return the master."""
     log = read_table(spark, folder, "buyers")
-    target = target or work_dir(spark, "buyer_master")
+    target = target or new_folder(spark, "buyer_master")
     upsert_buyer_master(spark, log, target)
     return buyer_master_table(spark, target, log.schema)
 
@@ -166,6 +165,6 @@ def ingest_events(spark: SparkSession, feed: DataFrame, target: str) -> None:
 def event_feed_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land the whole event feed as the typed events table and return it."""
     feed = read_table(spark, folder, "site_events")
-    target = target or work_dir(spark, "events")
+    target = target or new_folder(spark, "events")
     ingest_events(spark, feed, target)
     return read_table_at(staged_events(feed).schema, spark, target)

@@ -82,18 +82,18 @@ JOIN region ON n_regionkey = r_regionkey
 GROUP BY ROLLUP (r_name, n_name)
 """
 
-# Order statuses cross-tabulated as columns: finished, open, partly shipped.
-ORDER_STATUSES = ["F", "O", "P"]
-STATUS_COLUMNS = ["n_finished", "n_open", "n_partial"]
+# Order statuses cross-tabulated as columns: finished, open, partly shipped, and any other or none.
+ORDER_STATUSES = ["F", "O", "P", "other"]
+STATUS_COLUMNS = ["n_finished", "n_open", "n_partial", "n_other"]
 
 
 def priority_status_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Order counts by priority (rows) and status (columns); empty cells are null.
 
-    Listing the statuses keeps the pivot to one aggregation pass; orders
-    with another or no status are not counted.
+    Listing the statuses keeps the pivot to one aggregation pass.
     """
-    orders = read_table(spark, folder, "orders")
+    status = F.when(F.col("o_orderstatus").isin(ORDER_STATUSES), F.col("o_orderstatus")).otherwise("other")
+    orders = read_table(spark, folder, "orders").withColumn("o_orderstatus", status)
     return pivot_table(orders, ["o_orderpriority"], "o_orderstatus", ORDER_STATUSES,
                        F.count(F.lit(1)), names=STATUS_COLUMNS)
 
@@ -102,8 +102,9 @@ PRIORITY_STATUS_PIVOT_SQL = """
 SELECT o_orderpriority,
        CAST(NULLIF(count(*) FILTER (WHERE o_orderstatus = 'F'), 0) AS BIGINT) AS n_finished,
        CAST(NULLIF(count(*) FILTER (WHERE o_orderstatus = 'O'), 0) AS BIGINT) AS n_open,
-       CAST(NULLIF(count(*) FILTER (WHERE o_orderstatus = 'P'), 0) AS BIGINT) AS n_partial
-FROM orders WHERE o_orderstatus IN ('F', 'O', 'P') GROUP BY o_orderpriority
+       CAST(NULLIF(count(*) FILTER (WHERE o_orderstatus = 'P'), 0) AS BIGINT) AS n_partial,
+       CAST(NULLIF(count(*) FILTER (WHERE o_orderstatus IS NULL OR o_orderstatus NOT IN ('F', 'O', 'P')), 0) AS BIGINT) AS n_other
+FROM orders GROUP BY o_orderpriority
 """
 
 
@@ -120,8 +121,9 @@ def priority_status_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRIORITY_STATUS_LONG_SQL = """
-SELECT o_orderpriority, o_orderstatus, CAST(count(*) AS BIGINT) AS n_orders
-FROM orders WHERE o_orderstatus IN ('F', 'O', 'P') GROUP BY 1, 2
+SELECT o_orderpriority, CASE WHEN o_orderstatus IN ('F', 'O', 'P') THEN o_orderstatus ELSE 'other' END AS o_orderstatus,
+       CAST(count(*) AS BIGINT) AS n_orders
+FROM orders GROUP BY 1, 2
 """
 
 

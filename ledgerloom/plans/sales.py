@@ -749,15 +749,16 @@ FROM h
 # ---------------------------------------------------------------- approximate and sampled
 
 
-def approx_daily_buyers(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct loyalty buyers per outlet and day (HyperLogLog++ sketches).
+def approx_daily_buyers(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct loyalty buyers per outlet and day (HyperLogLog sketches).
 
     Sketches merge in the partial aggregate, so a day's buyers are never
-    gathered as a set.
+    gathered as a set.  They keep small counts nearly exact; with 2^``lg_k``
+    registers the standard error of large ones is under one percent.
     """
     c = counted(spark, folder)
     return c.groupBy("outlet_id", F.to_date("sold_at").alias("day")).agg(
-        F.approx_count_distinct("buyer_id", rsd).cast("long").alias("n_buyers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("buyer_id", lg_k)).cast("long").alias("n_buyers_est"))
 
 
 def approx_receipt_value_quantiles(spark: SparkSession, folder: str,

@@ -116,7 +116,7 @@ def event_payload_flat(spark: SparkSession, folder: str) -> DataFrame:
     e = e.select("event_id", "payload",
                  F.get_json_object("payload", "$.order_ref").alias("order_ref"),
                  F.get_json_object("payload", "$.total").try_cast("decimal(12,2)").alias("total"))
-    flat = flatten_json(e, "payload", "$.items", "product_id:string,qty:string",
+    flat = flatten_json(e, "payload", "$.items",
                         {"product_id": ("product_id", "bigint"), "qty": ("qty", "int")})
     return flat.select("event_id", "order_ref", "total", "item_no", "product_id", "qty")
 

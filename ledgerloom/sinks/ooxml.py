@@ -43,8 +43,8 @@ NUMBER_FORMATS = (["General", "0"] + ["0." + "0" * s for s in range(1, 19)]
 # character, so it never survives text escaping.
 ROW_PLACEHOLDER = "\x01"
 
-_BAD_XML_CHARS = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
-_ESCAPED_RUN = re.compile("_x[0-9A-Fa-f]{4}_")
+_BAD_XML_CHARS = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]")
+_ESCAPED_RUN = re.compile("_(?=x[0-9A-Fa-f]{4}_)")
 _UNESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 _SHEET_NAME_BAD = re.compile(r"[\[\]:*?/\\]")
 
@@ -78,7 +78,7 @@ def column_index(ref: str) -> int:
 
 def encode_text(s: str) -> str:
     """XML text of a cell string, with characters XML cannot carry as ``_xHHHH_``."""
-    s = _ESCAPED_RUN.sub(lambda m: "_x005F" + m.group(0), s)
+    s = _ESCAPED_RUN.sub("_x005F_", s)
     s = _BAD_XML_CHARS.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s)
     return escape(s)
 

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sinks.ooxml import MAX_CELL_CHARS, NUMBER_FORMATS, ROW_PLACEHOLDER
 
-# Characters XML 1.0 cannot carry, written as _xHHHH_ escapes.
-XML_UNSAFE = [chr(c) for c in list(range(0x00, 0x09)) + [0x0B, 0x0C] + list(range(0x0E, 0x20))] \
+# Characters that XML 1.0 cannot carry, or changes (a carriage return), written as _xHHHH_ escapes.
+XML_UNSAFE = [chr(c) for c in list(range(0x00, 0x09)) + [0x0B, 0x0C, 0x0D] + list(range(0x0E, 0x20))] \
     + ["\ufffe", "\uffff"]
 
 
 # The same characters as one Java regular-expression class, to test a text once.
-XML_UNSAFE_CLASS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{FFFE}\\x{FFFF}]"
+XML_UNSAFE_CLASS = "[\\x00-\\x08\\x0B-\\x0D\\x0E-\\x1F\\x{FFFE}\\x{FFFF}]"
 
 
 def xml_text(v: Column) -> Column:
@@ -30,7 +30,7 @@ def xml_text(v: Column) -> Column:
     need them, so a plain text costs two scans besides the three entity
     replacements."""
     out = F.when(F.instr(v, "_x") > 0,
-                 F.regexp_replace(v, "_x([0-9A-Fa-f]{4})_", "_x005F_x$1_")).otherwise(v)
+                 F.regexp_replace(v, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")).otherwise(v)
     unsafe = out
     for ch in XML_UNSAFE:
         unsafe = F.replace(unsafe, F.lit(ch), F.lit(f"_x{ord(ch):04X}_"))

@@ -124,12 +124,7 @@ def _sheet_rows(sheet: Sheet, sheet_no: int, book: Column, books: DataFrame | No
     headers = counts.select("book", F.explode(F.sequence(F.lit(1), n_parts.cast("int"))).alias("part"),
                             "sheet", F.lit(0).cast("long").alias("row_no"), header_cells.alias("cells"))
     rows = data.unionByName(headers)
-    if isinstance(sheet.name, str):
-        return rows.withColumn("sheet_no", F.lit(sheet_no))
-    names = rows.select("sheet").distinct()
-    ranked = names.withColumn("sheet_no", (F.dense_rank().over(Window.orderBy("sheet")) + sheet_no - 1)
-                              .cast("int"))
-    return rows.join(ranked, "sheet")
+    return rows.withColumn("sheet_no", F.lit(sheet_no))
 
 
 def _reorder(o, columns):
@@ -152,12 +147,15 @@ def build_report(sheets: Sequence[Sheet], book: str | Column = "report",
     if max_rows < 1 or max_rows > MAX_DATA_ROWS:
         raise ValueError(f"max_rows must be between 1 and {MAX_DATA_ROWS}")
     book_col = F.lit(book) if isinstance(book, str) else book
-    parts = []
-    next_no = 1
-    for s in sheets:
-        parts.append(_sheet_rows(s, next_no, book_col, books, max_rows))
-        next_no += 1 if isinstance(s.name, str) else 1000
-    out = reduce(DataFrame.unionByName, parts)
+    out = reduce(DataFrame.unionByName, [_sheet_rows(s, i + 1, book_col, books, max_rows)
+                                         for i, s in enumerate(sheets)])
+    if not all(isinstance(s.name, str) for s in sheets):
+        # Sheets named by a column: number all sheets in order, however many there are.
+        order = F.dense_rank().over(Window.orderBy("sheet_no", "sheet"))
+        numbers = out.select("sheet_no", "sheet").distinct().withColumn("_no", order)
+        numbers = numbers.withColumnsRenamed({"sheet_no": "_group", "sheet": "_name"})
+        same = (F.col("sheet_no") == F.col("_group")) & F.col("sheet").eqNullSafe(F.col("_name"))
+        out = out.join(numbers, same).withColumn("sheet_no", F.col("_no"))
     return out.select("book", F.col("part").cast("int").alias("part"),
                       F.col("sheet_no").cast("int").alias("sheet_no"), "sheet",
                       F.col("row_no").cast("long").alias("row_no"), "cells")

@@ -194,8 +194,9 @@ class XlsxReader(DataSourceReader):
                 if first and self.header:
                     first = False
                     names = {v[1]: k for k, v in cells.items() if v[0] == "s"}
-                    if all(f.name in names for f in data_fields):
-                        positions = {f.name: names[f.name] for f in data_fields}
+                    if missing := [f.name for f in data_fields if f.name not in names]:
+                        raise WorkbookError(f"{os.path.basename(partition.path)}: the header has no column {', '.join(missing)}")
+                    positions = {f.name: names[f.name] for f in data_fields}
                     continue
                 first = False
                 if not cells:

@@ -44,7 +44,8 @@ def write_text_extract(df: DataFrame, path: str, format: str) -> None:
     """Write an extract as CSV (with header) or JSON lines, readable by ``extract``."""
     w = df.write.mode("overwrite").options(**TEXT_OPTIONS)
     if format == "csv":
-        w = w.option("header", "true")
+        # Blanks around a text are part of it.
+        w = w.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     w.format(format).save(path)
 
 

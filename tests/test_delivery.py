@@ -183,11 +183,11 @@ def test_delivery_log_marks_unresolved_subscriptions(spark, sf0001):
     rec.unionByName(extra).write.parquet(os.path.join(folder, "recipients.parquet"))
     out = tempfile.mkdtemp(prefix="delivery-log-")
     log = {r.recipient_id: r for r in D.recipient_delivery_log(spark, folder, deliveries=out).collect()}
-    # A named but unknown outlet gets a book with headers only; an empty region none.
+    # An unknown outlet and an empty region each get a book with headers only.
     assert log[900001].status == "no outlet" and log[900001].n_outlets == 0
     assert log[900001].n_rows == 0
     assert log[900002].status == "no outlet" and log[900002].n_outlets == 0
-    assert log[900002].n_parts is None
+    assert log[900002].n_parts == 1 and log[900002].n_rows == 0
     # The shared e-mail still receives its book.
     assert log[900003].status == "no outlet"
     assert log[900003].book == log[first.recipient_id].book

@@ -188,12 +188,14 @@ def test_latest_per_key_and_ties(spark):
 def test_flatten_json_odd_payloads(spark):
     # Made-up payloads: items, an empty list, no list, broken text.
     rows = [(1, '{"items": [{"product_id": 7, "qty": 2}, {"product_id": "x", "qty": 1}]}'),
-            (2, '{"items": []}'), (3, '{"total": "1.00"}')]
+            (2, '{"items": []}'), (3, '{"total": "1.00"}'), (4, '{"items": {"product_id": 7}}'),
+            (5, '{"items": [null, 5, {"product_id": 8, "qty": 3}]}')]
     df = spark.createDataFrame(rows, "id int, p string")
-    out = flatten_json(df, "p", "$.items", "product_id:string,qty:string",
+    out = flatten_json(df, "p", "$.items",
                        {"product_id": ("product_id", "bigint"), "qty": ("qty", "int")})
     got = sorted((r.id, r.item_no, r.product_id, r.qty) for r in out.collect())
-    assert got == [(1, 1, 7, 2), (1, 2, None, 1), (2, None, None, None), (3, None, None, None)]
+    assert got == [(1, 1, 7, 2), (1, 2, None, 1), (2, None, None, None), (3, None, None, None), (4, None, None, None),
+                   (5, 1, None, None), (5, 2, None, None), (5, 3, 8, 3)]
 
 
 def test_connected_groups_equal_union_find(spark):
@@ -243,3 +245,46 @@ def test_long_chains_and_stars_resolve(spark):
     got = {r["node"]: r["group"] for r in connected_components(edges).collect()}
     assert {got[i] for i in range(1501)} == {0} and {got[5000 + i] for i in range(301)} == {5000}
     assert got[9000] == 9000 and got[9101] == 9100 and len(got) == 1501 + 301 + 3
+
+
+def test_json_valid_takes_exactly_one_value(spark):
+    from ledgerloom.operators.clean import json_valid
+
+    good = ["5", '"abc"', "true", "null", '{"a":1}', '{"a":1,"a":2}', " [1, 2] "]
+    bad = ['{"a":1} junk', "{", "", "1,2", "1] junk", '{"a":1', "[1,2", None]
+    df = spark.createDataFrame([(v,) for v in good + bad], "v string")
+    assert [r[0] for r in df.select(json_valid("v")).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_top_n_keeps_ties_without_groups(spark):
+    df = spark.createDataFrame([(i, i // 3) for i in range(12)], "id int, v int")
+    assert [r["id"] for r in top_n(df, ["v"], 4, ties=True).orderBy("id").collect()] == [0, 1, 2, 3, 4, 5]
+
+
+def test_fill_periods_keeps_null_keys(spark):
+    from ledgerloom.operators.periods import fill_periods
+
+    df = spark.createDataFrame([(None, dt.date(2025, 3, 1), 7)], "k string, day date, n int")
+    out = fill_periods(df, df.select("k").distinct(), "day", dt.date(2025, 3, 1), dt.date(2025, 3, 3), "day", {"n": 0})
+    assert sorted(map(tuple, out.collect()), key=str) == [(None, dt.date(2025, 3, 1), 7), (None, dt.date(2025, 3, 2), 0)]
+
+
+def test_tables_on_a_store_named_by_uri(spark, tmp_path):
+    from ledgerloom.operators.merge import mark_committed, merge_latest, pending, read_table_at
+
+    target = f"file:{tmp_path}/lines"
+    rows = spark.createDataFrame([(i, b, i % 2) for i in range(20) for b in (1, 2, 3)], "id int, batch int, part int")
+    for batch in (3, 1, 2, 1):  # in any order, one of them twice
+        todo = pending(rows.where(F.col("batch") == batch), target, "batch")
+        merge_latest(todo, target, ["id"], ["batch"], "part")
+        mark_committed(todo, target, "batch")
+    assert pending(rows, target, "batch").isEmpty()
+    assert {(r["id"], r["batch"]) for r in read_table_at(rows.schema, spark, target).collect()} == {(i, 3) for i in range(20)}
+
+
+def test_csv_keeps_blanks(spark, tmp_path):
+    from ledgerloom.sources.files import extract, write_text_extract
+
+    df = spark.createDataFrame([(" cash",), ("Card ",)], "payment string")
+    write_text_extract(df, f"{tmp_path}/x", "csv")
+    assert sorted(r[0] for r in extract(spark, f"{tmp_path}/x", "csv", "payment string").collect()) == [" cash", "Card "]

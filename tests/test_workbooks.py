@@ -5,6 +5,7 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.sinks import Sheet, build_report, read_xlsx, write_xlsx
 from ledgerloom.sinks.ooxml import WorkbookError
@@ -23,7 +24,7 @@ def odd_rows():
         (4, "<&> \"quoted\"", Decimal("99999999999999.99"), -2.25, True, dt.date(2024, 12, 30), None),
         (5, "  padded  ", Decimal("0.00"), 3.0, False, dt.date(1970, 1, 1), None),
         (6, "=1+1", Decimal("7"), 0.0, True, dt.date(2099, 12, 31), None),
-        (1234567890123456, "tab\there\x01bell_x0041_", Decimal("1.10"), 12345.678, False, None, None),
+        (1234567890123456, "tab\there\x01bell_x0041_x0042_ a\r\nb", Decimal("1.10"), 12345.678, False, None, None),
     ]
 
 
@@ -113,3 +114,11 @@ def test_bad_sheet_limits():
     w = WorkbookWriter(os.path.join(tempfile.mkdtemp(), "x.xlsx"))
     with pytest.raises(WorkbookError):
         w.add_row(1, [None] * 16385)
+
+
+def test_sheets_named_by_a_column_have_numbers_of_their_own(spark):
+    rows = spark.range(1005).selectExpr("id", "concat('s', id) AS name")
+    report = build_report([Sheet(F.col("name"), rows, ["id"], columns=["id"]), Sheet("last", rows.limit(1), ["id"], columns=["id"])])
+    numbers = report.select("sheet_no", "sheet").distinct()
+    assert numbers.count() == numbers.select("sheet_no").distinct().count() == 1006
+    assert numbers.agg(F.max_by("sheet", "sheet_no")).first()[0] == "last"
