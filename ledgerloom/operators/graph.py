@@ -24,6 +24,14 @@ def _point_at_least(edges: DataFrame, with_node: bool) -> DataFrame:
     return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has at most one edge down, and none if others point at it."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg((F.sum("down") + F.max("up")).alias("roles"))
+    return (nodes.agg(F.max("roles")).first()[0] or 0) <= 1
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, group)`` for every node of ``edges``; ``group`` is the least node it reaches.
 
@@ -34,19 +42,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     given = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
     down = scratch.store(given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     alone = down.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("group"))
-    given, down = down, down.where("a > b")
-    stars, before = None, None
-    while True:
-        both = down.union(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    given = stars = down.where("a > b")
+    while not _are_stars(stars):  # rounds keep every group connected, so stars are whole groups
+        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _point_at_least(both, with_node=False).distinct()
-        small = _point_at_least(large, with_node=True).distinct()
-        earlier, stars = stars, scratch.store(small)
-        now = tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if earlier is not None:
+        earlier, stars = stars, scratch.store(_point_at_least(large, with_node=True).distinct())
+        if earlier is not given:
             scratch.drop(earlier)
-        if now == before:
-            break
-        down, before = stars, now
     members = stars.select(F.col("a").alias("node"), F.col("b").alias("group"))
     centres = stars.select(F.col("b").alias("node"), F.col("b").alias("group"))
     return members.union(centres).union(alone).groupBy("node").agg(F.min("group").alias("group"))
