@@ -18,11 +18,12 @@ def summarize(df: DataFrame, by: Sequence[str], measures: Mapping[str, Column])
 
 
 def subtotals(df: DataFrame, by: Sequence[str], measures: Mapping[str, Column],
-              sets: str = "rollup", level: str = "level") -> DataFrame:
+              sets: str | Sequence[Sequence[str]] = "rollup", level: str = "level") -> DataFrame:
     """Totals with subtotal rows, told apart from null keys by ``level``.
 
+    ``sets`` is ``rollup``, ``cube`` or a list of the key lists to total by.
     ``level`` is 0 for the finest rows and grows by one for each key rolled
-    up (``rollup``), or is Spark's grouping id (``cube``).
+    up (``rollup``), or is Spark's grouping id (otherwise).
     """
     agg = [m.alias(n) for n, m in measures.items()]
     if sets == "rollup":
@@ -31,8 +32,11 @@ def subtotals(df: DataFrame, by: Sequence[str], measures: Mapping[str, Column],
     elif sets == "cube":
         g = df.cube(*by)
         lvl = F.grouping_id(*by).cast("int")
-    else:
+    elif isinstance(sets, str):
         raise ValueError(f"unknown grouping sets kind {sets!r}")
+    else:
+        g = df.groupingSets([[F.col(c) for c in keys] for keys in sets], *by)
+        lvl = F.grouping_id(*by).cast("int")
     return g.agg(lvl.alias(level), *agg).select(level, *by, *measures.keys())
 
 

@@ -108,9 +108,18 @@ def fill_periods(df: DataFrame, keys: DataFrame, period: str, start, end, grain:
     return out.fillna({k: v for k, v in fill.items()})
 
 
-def add_calendar(df: DataFrame, ts: str, prefix: str = "") -> DataFrame:
-    """Day, Monday week start, ISO week and year, month start and weekday of ``ts``."""
+def add_calendar(df: DataFrame, ts: str, prefix: str = "", zone: str | None = None,
+                 hour: bool = False) -> DataFrame:
+    """Day, Monday week start, ISO week and year, month start and weekday of ``ts``.
+
+    With ``zone``, zone-less times are taken as UTC and all columns follow the
+    wall clock of that zone.  ``hour`` adds the hour of the day.
+    """
     c = F.col(ts)
+    if zone:
+        c = F.convert_timezone(F.lit("UTC"), F.lit(zone), c)
+    if hour:
+        df = df.withColumn(f"{prefix}hour", F.hour(c))
     return (df.withColumn(f"{prefix}day", F.to_date(c))
             .withColumn(f"{prefix}week_start", week_start(c))
             .withColumn(f"{prefix}iso_week", iso_week(c))

@@ -8,6 +8,7 @@ than raw lines.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,17 +21,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def period_change(df: DataFrame, by: Sequence[str], period: str, value: str, step_days: int,
+def period_change(df: DataFrame, by: Sequence[str], period: str, value: str, step: int | dt.timedelta,
                   prev: str = "prev_value", change: str = "change", pct: str = "pct_change") -> DataFrame:
     """Change from the previous calendar period of the same group.
 
-    The previous row counts only if it is exactly ``step_days`` earlier; a
-    missing period gives a null previous value, not the one before it.
+    The previous row counts only if it is exactly ``step`` earlier (days between
+    dates, or a timedelta between timestamps, such as an hour); a missing
+    period gives a null previous value, not the one before it.
     """
     w = Window.partitionBy(*by).orderBy(period)
     p_val = F.lag(value).over(w)
     p_per = F.lag(period).over(w)
-    adjacent = p_per == F.date_sub(F.col(period), step_days)
+    if isinstance(step, dt.timedelta):
+        adjacent = p_per + F.lit(step) == F.col(period)
+    else:
+        adjacent = p_per == F.date_sub(F.col(period), step)
     out = df.withColumn(prev, F.when(adjacent, p_val))
     return (out.withColumn(change, F.col(value) - F.col(prev))
             .withColumn(pct, ratio(F.col(change), F.col(prev))))

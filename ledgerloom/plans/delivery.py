@@ -14,16 +14,17 @@ from ledgerloom.functions.calendar import week_start
 from ledgerloom.functions.money import dec, dec_sum
 from ledgerloom.functions.text import clean_email
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.periods import in_range
-from ledgerloom.operators.refresh import refresh_daily
+from ledgerloom.operators.periods import complete_periods, in_range, ntz
+from ledgerloom.operators.refresh import refresh_daily, refresh_hourly, refresh_weekly
 from ledgerloom.plans.extracts import recipient_scope
 from ledgerloom.plans.orders import weekly_revenue_rows
 from ledgerloom.plans.refresh_jobs import daily_outlet_rows as daily_refresh_rows
+from ledgerloom.plans.refresh_jobs import hourly_outlet_rows, weekly_outlet_rows
 from ledgerloom.plans.sales import counted, daily_outlet_rows
 from ledgerloom.plans.targets import plan_fact
 from ledgerloom.session import shared_root, work_dir
 from ledgerloom.sinks.report import (
-    MANIFEST_SCHEMA, Sheet, build_report, deliver, read_xlsx, write_xlsx,
+    MANIFEST_SCHEMA, Sheet, build_report, deliver, read_delivered, write_xlsx,
 )
 from ledgerloom.sinks.workbook_source import MANIFEST
 from ledgerloom.tables import read_table
@@ -52,8 +53,7 @@ def weekly_revenue_by_region(spark: SparkSession, folder: str, path: str | None
     target = path or work_dir(spark, "weekly_revenue_by_region")
     manifest = deliver(spark, [Sheet("weekly revenue", rows, ["week_start", "region"])],
                        "weekly_revenue_by_region", target)
-    book = manifest.first().path
-    back = read_xlsx(spark, book, rows.schema, sheet="weekly revenue")
+    back = read_delivered(manifest, rows.schema, sheet="weekly revenue")
     check_same(rows, back)
     return rows
 
@@ -178,24 +178,30 @@ def outlet_workbook_burst(spark: SparkSession, folder: str, path: str | None = N
     return manifest.select("book", "part", "n_rows", "path")
 
 
+#: By cadence: the table kept up to date, its period column, how its rows are made and refreshed.
+SCHEDULED_TABLES = {
+    "hour": ("hourly_outlet_revenue", "hour_start", hourly_outlet_rows, refresh_hourly),
+    "day": ("daily_outlet_revenue", "day", daily_refresh_rows, refresh_daily),
+    "week": ("weekly_outlet_revenue", "week_start", weekly_outlet_rows, refresh_weekly),
+}
+
+
 def scheduled_report_run(spark: SparkSession, folder: str, cadence: str = "day",
                          as_of=dt.datetime(2025, 3, 10), deliveries: str | None = None) -> DataFrame:
     """What a scheduler calls: refresh the period just closed, then deliver every due book.
 
-    The daily table is refreshed for the closed day first; each due
-    subscription (active, this cadence, one book per e-mail) gets that
-    day's rows of its outlets.  Files go to a folder named by cadence and
+    The table of the cadence (``hour``, ``day`` or ``week``) is refreshed for
+    the closed period first; each due subscription (active, this cadence,
+    one book per e-mail) gets that period's rows of its outlets.  Files go to a folder named by cadence and
     ``as_of``, so a rerun replaces them.  Returns the run manifest.
     """
-    if cadence != "day":
-        raise ValueError("only the daily cadence has a scheduled outlet report")
+    name, column, rows, refresh_table = SCHEDULED_TABLES[cadence]
     root = deliveries or os.path.join(shared_root(spark), "scheduled")
     stamp = as_of.strftime("%Y%m%d%H%M")
     lines = read_table(spark, folder, "receipt_lines")
-    table = refresh_daily(spark, daily_refresh_rows(lines), "day",
-                          os.path.join(root, "daily_outlet_revenue"), as_of, 1)
-    closed = (as_of - dt.timedelta(days=1)).date()
-    period = table.where(F.col("day") == F.lit(closed))
+    table = refresh_table(spark, rows(lines), column, os.path.join(root, name), as_of, 1)
+    closed, _ = complete_periods(as_of, cadence)
+    period = table.where(F.col(column) == (ntz(closed) if cadence == "hour" else F.lit(closed.date())))
     rec = due_recipients(spark, folder, cadence=cadence)
     scope = subscription_scope(rec, read_table(spark, folder, "outlets"))
     book_rows = scope.join(period, "outlet_id")

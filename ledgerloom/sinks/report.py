@@ -101,14 +101,7 @@ def _sheet_rows(sheet: Sheet, sheet_no: int, book: Column, books: DataFrame | No
                      F.array(*[cell(F.col(c), schema[c], sheet.formats.get(c)) for c in cols])
                      .alias("cells"), *[F.col(c).alias(f"_o_{c}") for c in df.columns])
     order = [_reorder(o, df.columns) for o in sheet.order_by]
-    largest = base.groupBy("book", "sheet").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_rows:
-        # Every (book, sheet) fits one sheet part, which one writer task holds
-        # anyway, so a plain window numbers the rows within that bound.
-        w = Window.partitionBy("book", "sheet").orderBy(*order)
-        numbered = base.withColumn("row_no", F.row_number().over(w).cast("long"))
-    else:
-        numbered = number_rows(base, ["book", "sheet"], order, name="row_no")
+    numbered = number_rows(base, ["book", "sheet"], order, name="row_no")
     data = numbered.select("book", "sheet", "row_no", "cells",
                            ((F.col("row_no") - 1) / max_rows).cast("int").alias("_p"))
     data = data.select("book", (F.col("_p") + 1).alias("part"), "sheet", "row_no", "cells")
@@ -199,6 +192,12 @@ def burst_xlsx(sheets: Sequence[Sheet], by: str, path: str, books: DataFrame | N
     return write_xlsx(report, path)
 
 
+def read_delivered(manifest: DataFrame, schema: str | T.StructType, sheet: str | None = None) -> DataFrame:
+    """Rows of every workbook that a delivery's manifest lists, all parts included."""
+    paths = [r.path for r in manifest.select("path").distinct().collect()]
+    return reduce(DataFrame.unionByName, [read_xlsx(manifest.sparkSession, p, schema, sheet) for p in paths])
+
+
 def read_xlsx(spark: SparkSession, path: str, schema: str | T.StructType, sheet: str | None = None,
               header: bool = True, file_name_column: str | None = None) -> DataFrame:
     """Read a workbook, or every workbook of a folder, with a declared schema.

@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import clean_email
 from ledgerloom.plans import delivery as D
 from ledgerloom.plans import refresh_jobs as R
 from ledgerloom.plans import sales as S
@@ -102,6 +103,30 @@ def test_scheduled_run_is_repeatable(spark, sf001):
     assert len(files) == len(a)
 
 
+@pytest.mark.parametrize("cadence,start,end", [
+    ("hour", dt.datetime(2025, 3, 10, 14), dt.datetime(2025, 3, 10, 15)),
+    ("day", dt.datetime(2025, 3, 9), dt.datetime(2025, 3, 10)),
+    ("week", dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 10))])
+def test_scheduled_books_hold_the_closed_period(spark, sf001, cadence, start, end):
+    got = D.scheduled_report_run(spark, sf001, cadence, dt.datetime(2025, 3, 10, 15), tempfile.mkdtemp()).collect()
+    lines = R.counted_lines_between(spark.read.parquet(os.path.join(sf001, "receipt_lines.parquet")), start, end)
+    sold = {r.outlet_id: r.v for r in lines.groupBy("outlet_id").agg(F.sum("amount").alias("v")).collect()}
+    outlets = spark.read.parquet(os.path.join(sf001, "outlets.parquet"))
+    due = D.due_recipients(spark, sf001, cadence=cadence)
+    books = {r.book: set() for r in due.select(clean_email("email").alias("book")).distinct().collect()}
+    for r in D.subscription_scope(due, outlets).select("book", "outlet_id").collect():
+        books[r.book].add(r.outlet_id)
+    expected = {b: (sum(o in sold for o in ids), sum(sold.get(o, 0) for o in ids)) for b, ids in books.items()}
+    assert {r.book: (r.n_rows, r.revenue) for r in got} == expected
+
+
+def test_every_part_of_a_delivered_table_is_read_back(spark):
+    rows = spark.range(25).withColumn("name", F.concat(F.lit("n"), "id"))
+    manifest = D.deliver(spark, [D.Sheet("all", rows, ["id"])], "parts", tempfile.mkdtemp(), max_rows=10)
+    assert manifest.count() == 3
+    assert sorted(tuple(r) for r in D.read_delivered(manifest, rows.schema, "all").collect()) == [(i, f"n{i}") for i in range(25)]
+
+
 REFRESH_CASES = [
     (R.hourly_outlet_refresh, R.HOURLY_OUTLET_REFRESH_SQL),
     (R.daily_outlet_refresh, R.DAILY_OUTLET_REFRESH_SQL),

@@ -13,7 +13,7 @@ from ledgerloom.functions import (
 )
 from ledgerloom.operators import (
     DuplicateKeyError, clean_columns, fill_periods, flatten_json, latest_per_key, lookup,
-    match_rows, number_rows, period_change, report_diff, run_sql, slice_period, subtotals, top_n,
+    add_calendar, match_rows, number_rows, period_change, report_diff, run_sql, slice_period, subtotals, top_n,
 )
 from ledgerloom.sources import append_extracts
 
@@ -101,6 +101,29 @@ def test_period_change_needs_adjacent_period(spark):
     assert out[dt.date(2024, 1, 29)] == (None, None)
 
 
+def test_period_change_between_hours(spark):
+    hours = [dt.datetime(2024, 1, 1, 23), dt.datetime(2024, 1, 2, 0), dt.datetime(2024, 1, 2, 2)]
+    df = spark.createDataFrame([("a", h, i + 1) for i, h in enumerate(hours)], "g string, h timestamp_ntz, v int")
+    out = period_change(df, ["g"], "h", "v", dt.timedelta(hours=1)).orderBy("h").collect()
+    assert [r.prev_value for r in out] == [None, 1, None]
+
+
+def test_calendar_follows_the_wall_clock_of_a_zone(spark):
+    times = [(dt.datetime(2024, 3, 31, 22, 30),), (dt.datetime(2024, 1, 7, 22, 30),), (None,)]
+    df = spark.createDataFrame(times, "t timestamp_ntz")
+    out = {r.t: (r.day, r.hour, r.weekday) for r in add_calendar(df, "t", zone="Europe/Berlin", hour=True).collect()}
+    assert out[times[0][0]] == (dt.date(2024, 4, 1), 0, 1)  # summer time
+    assert out[times[1][0]] == (dt.date(2024, 1, 7), 23, 7)
+    assert out[None] == (None, None, None)
+
+
+def test_subtotals_of_listed_key_sets(spark):
+    df = spark.createDataFrame([("r1", "c1", 1), ("r1", "c2", 2), ("r2", "c1", 4)], "r string, c string, v int")
+    out = subtotals(df, ["r", "c"], {"v": F.sum("v")}, sets=[["r"], ["c"], []]).collect()
+    assert {(x.level, x.r, x.c, x.v) for x in out} == {
+        (1, "r1", None, 3), (1, "r2", None, 4), (2, None, "c1", 5), (2, None, "c2", 2), (3, None, None, 7)}
+
+
 def test_lookup_keeps_unmatched_and_rejects_repeated_keys(spark):
     fact = spark.createDataFrame([(1, "k1"), (2, None), (3, "zz")], "id int, key string")
     dim = spark.createDataFrame([("k1", "one"), ("k2", "two")], "key string, label string")
