@@ -1,19 +1,19 @@
 """Weekly revenue forecast per outlet and category, for plan setting.
 
-Method: seasonal naive with a level adjustment.  The forecast for a week
-is the revenue of the same week a year earlier, scaled by how the last
-``level_weeks`` weeks compare with the same weeks a year before.  When a
-series has no history a year back, the mean of its last ``level_weeks``
-weeks is used.  Missing weeks count as zero revenue.  Everything is
-conditional aggregates per series, so no series is ever gathered in one
-task.
+Method: the mean of the series' last ``level_weeks`` weeks, times a season
+factor of its category over all outlets: revenue of the same week a year
+earlier over the mean of the ``level_weeks`` weeks before it that match the
+recent ones.  One outlet sells too few lines of a category in a week to show
+a season of its own.  Without a year of history the factor is 1.  Missing
+weeks count as zero revenue.  Everything is conditional aggregates, so no
+series is ever gathered in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import week_start
@@ -54,23 +54,27 @@ def weekly_revenue_forecast(spark: SparkSession, folder: str, as_of=dt.datetime(
         lag = SEASON_WEEKS - h + 1
         aggs.append(total(lag, lag).alias(f"ly_{h}"))
     s = series.groupBy("outlet_id", "category").agg(*aggs)
-    has_year = F.col("history_weeks") >= SEASON_WEEKS + level_weeks
-    ratio = F.when(has_year & (F.col("recent_last_year") != 0),
-                   F.col("recent").cast("double") / F.col("recent_last_year").cast("double"))
-    rows = s.select("outlet_id", "category", ratio.alias("level_ratio"), has_year.alias("_year"),
+    category = Window.partitionBy("category")
+    before = F.sum("recent_last_year").over(category).cast("double") / level_weeks
+    whole_year = F.max("history_weeks").over(category) >= SEASON_WEEKS + level_weeks
+
+    def season(h):
+        same_week = F.sum(f"ly_{h}").over(category).cast("double")
+        return F.when(whole_year & (before > 0) & (same_week > 0), same_week / before).otherwise(F.lit(1.0))
+
+    rows = s.select("outlet_id", "category", (F.col("history_weeks") >= SEASON_WEEKS + level_weeks).alias("_year"),
                     (F.col("recent").cast("double") / level_weeks).alias("_mean"),
-                    F.explode(F.array(*[F.struct(F.lit(h).alias("h"), F.col(f"ly_{h}").alias("ly"))
-                                        for h in range(1, horizon + 1)])).alias("_f"))
-    fc = (F.when(F.col("_year") & F.col("level_ratio").isNotNull(),
-                 F.col("_f.ly").cast("double") * F.col("level_ratio"))
-          .otherwise(F.col("_mean")))
+                    F.array(*[F.struct(F.lit(h).alias("h"), F.col(f"ly_{h}").alias("ly"), season(h).alias("season"))
+                              for h in range(1, horizon + 1)]).alias("_weeks"))
+    rows = rows.withColumn("_f", F.explode("_weeks"))
+    fc = F.col("_mean") * F.col("_f.season")
     return rows.select(
         "outlet_id", "category",
         F.date_add(F.lit(first), (F.col("_f.h") - 1) * 7).alias("week_start"),
         F.col("_f.h").cast("int").alias("horizon"),
         F.greatest(fc, F.lit(0.0)).cast("decimal(18,2)").alias("forecast"),
         F.when(F.col("_year"), F.col("_f.ly")).cast("decimal(18,2)").alias("last_year"),
-        "level_ratio")
+        F.col("_f.season").alias("season"))
 
 
 def holdout_errors(spark: SparkSession, folder: str, holdout_from: dt.datetime,

@@ -29,25 +29,27 @@ def test_forecast_matches_brute_force(spark, sf001):
         series[(r.outlet_id, r.category)][r.w.date() if hasattr(r.w, "date") else r.w] = float(r.rev)
     first = dt.date(2025, 12, 29)
     assert len(fc) == 4 * len(series)
+    chain = defaultdict(lambda: defaultdict(float))
+    for (_, category), ys in series.items():
+        for week, revenue in ys.items():
+            chain[category][(first - week).days // 7] += revenue
     for key, ys in list(series.items())[:200]:
         def y(weeks_back):
             return ys.get(first - dt.timedelta(weeks=weeks_back), 0.0)
-        oldest = max((first - d).days // 7 for d in ys)
+        whole = chain[key[1]]
         recent = sum(y(k) for k in range(1, 9))
-        last_year = sum(y(k) for k in range(53, 61))
+        before = sum(whole.get(k, 0.0) for k in range(53, 61)) / 8
         for h in range(1, 5):
-            if oldest >= 60 and last_year != 0:
-                exp = y(52 - h + 1) * recent / last_year
-            else:
-                exp = recent / 8
+            same_week = whole.get(52 - h + 1, 0.0)
+            season = same_week / before if max(whole) >= 60 and before > 0 and same_week > 0 else 1
+            exp = recent / 8 * season
             got = fc[(key[0], key[1], first + dt.timedelta(weeks=h - 1))]
             assert math.isclose(float(got.forecast), round(max(exp, 0.0), 2), abs_tol=0.011), (key, h)
 
 
 def test_forecast_held_out_accuracy(spark, sf001):
     acc = FC.forecast_accuracy(spark, sf001).first()
-    assert acc.wape is not None and 0 <= acc.wape < 5
-    assert acc.baseline_wape is not None
+    assert 0 <= acc.wape < acc.baseline_wape
 
 
 HOLDOUT_SQL = COUNTED + """
