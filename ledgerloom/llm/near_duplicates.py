@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = scratch.store(found.select("group", "member", "weight", "text").mapInArrow(_shingle_sets(size), "group bigint, member bigint, weight bigint, shingles binary"))
 
     def similar(some: pa.Table) -> np.ndarray:
-        return jaccard_matrix([np.frombuffer(s.as_py(), np.uint64) for s in some.column("shingles")]) >= np.float32(threshold)
+        return jaccard_matrix([np.frombuffer(s.as_py(), np.uint64) for s in some.column("shingles")]) >= threshold
 
     links = scratch.store(count_links(deal_blocks(sets), similar))
     groups = connected_components(links, "member", "reaches").withColumnRenamed("node", "class")

@@ -64,6 +64,17 @@ def test_large_group_is_compared_in_blocks(spark, changed_copies):
     assert sorted(map(tuple, got)) == expected(changed_copies)
 
 
+def test_pairs_exactly_at_the_threshold_are_linked(spark):
+    """Texts that share 40 of 50 shingles: one with a word replaced, one with ten words added."""
+    replaced, added = [f"a{i}" for i in range(49)], [f"b{i}" for i in range(44)]
+    texts = [replaced, [*replaced[:24], "other", *replaced[25:]], added, [*added, *(f"c{i}" for i in range(10))]]
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = near_duplicates(frame).select("doc_id", "group_id", "n_links").collect()
+    assert sorted(map(tuple, got)) == expected(docs) == [(0, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1)]
+    assert sorted(r["doc_id"] for r in keep_one_of_each(frame).collect()) == [0, 2]
+
+
 def test_one_of_each_group_stays(spark, odd_texts):
     kept = keep_one_of_each(odd_texts)
     assert kept.columns == odd_texts.columns
