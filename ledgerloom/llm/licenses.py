@@ -1,10 +1,11 @@
 """Licence scan: find licence phrases and notices in texts by their rarest words.
 
-A positional index lists, for the rarest words of every licence text, where
-in that text they stand.  Looking up those words in a file gives candidate
-starts; a candidate counts where the postings of a licence text agree on it.
-The words around it are then compared with the licence text, and its
-mandatory key phrase has to stand there word for word.  How rare a word is
+Every licence text has a mandatory key phrase, which has to stand in a file
+word for word.  A positional index lists, for the rarest words of each key
+phrase, where in the licence text they stand.  Looking up those words in a
+file gives candidate starts; a candidate counts where all postings of a
+licence text agree on it, which no place with the key phrase can fail.  The
+words around it are then compared with the licence text.  How rare a word is
 comes from the documents themselves, all of which are counted.
 """
 
@@ -45,7 +46,7 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "released into the public domain"),
 ]
 
-#: Words of each licence text that are looked up: its rarest ones.
+#: Words of each key phrase that are looked up: its rarest ones.
 RARE_WORDS = 3
 #: Share of a notice's words that have to stand in place.
 NOTICE_SHARE = 0.8
@@ -79,19 +80,18 @@ def licence_words(phrases: dict[str, str], notices: list[tuple[str, str, str]])
 
 def build_index(phrases: dict[str, str], notices: list[tuple[str, str, str]], rarity: dict[str, float],
                 rare_words: int = RARE_WORDS) -> RareWordIndex:
-    """Index the licence texts by their rarest words; ``rarity`` is each word's IDF."""
+    """Index the licence texts by the rarest words of their key phrases; ``rarity`` is each word's IDF."""
     vocabulary = licence_words(phrases, notices)
     number = {w: i for i, w in enumerate(vocabulary)}
     templates, postings, needed = [], defaultdict(list), []
     for label, text, key in [*((label, text, text) for text, label in phrases.items()), *notices]:
         words, key_words = _words(text), _words(key)
         at = next(i for i in range(len(words)) if words[i:i + len(key_words)] == key_words)
-        phrase = text in phrases
-        rare = sorted(range(len(words)), key=lambda i: (-rarity.get(words[i], math.inf), i))[:rare_words]
+        rare = sorted(range(at, at + len(key_words)), key=lambda i: (-rarity.get(words[i], math.inf), i))[:rare_words]
         for place in rare:
             postings[number[words[place]]].append((len(templates), place))
-        needed.append(len(rare) if phrase else max(1, len(rare) - 1))
-        templates.append(Template(label, phrase, np.array([number[w] for w in words]), np.arange(at, at + len(key_words))))
+        needed.append(len(rare))
+        templates.append(Template(label, text in phrases, np.array([number[w] for w in words]), np.arange(at, at + len(key_words))))
     return RareWordIndex(pa.array([w.encode() for w in vocabulary], pa.binary()), templates, dict(postings), needed)
 
 

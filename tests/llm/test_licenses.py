@@ -29,6 +29,21 @@ def test_notices_allow_small_changes_but_not_in_the_key_phrase(spark):
     assert found["other"]["licenses"] == []
 
 
+def test_notices_are_found_whichever_other_words_changed(spark):
+    """Notices with each pair of words outside the key phrase replaced, as far as the share allows."""
+    rows = []
+    for label, sentence, key in NOTICES:
+        own, at = sentence.split(), len(sentence.partition(key)[0].split())
+        free = [i for i in range(len(own)) if not at <= i < at + len(key.split())]
+        for i in free:
+            for j in free:
+                if i < j and len(own) - 2 >= 0.8 * len(own):
+                    rows.append((label, " ".join("other" if k in (i, j) else w for k, w in enumerate(own))))
+    found = find_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert len(found) > 500
+    assert all(r["name"] in {p["label"] for p in r["licenses"] if not p["phrase"]} for r in found)
+
+
 def test_odd_rows(spark, odd_texts):
     rows = find_licenses(odd_texts).collect()
     assert len(rows) == odd_texts.count() and not any(r["licenses"] for r in rows)
