@@ -6,7 +6,8 @@ entries that were in force when it was fetched, so a later change to a list
 never rewrites what an earlier crawl was allowed to keep.
 
 A pattern is a host, which also covers the hosts below it, or a host with a
-folder below which it holds: ``example.com`` or ``example.com/ads/``.
+folder below which it holds: ``example.com`` or ``example.com/ads/``.  The
+case of letters counts in folders, but not in hosts.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ def pattern_keys(url: Column) -> Column:
     return F.array_distinct(F.concat(hosts, below))
 
 
+def _lower_host(pattern: Column) -> Column:
+    host = F.substring_index(pattern, "/", 1)
+    return F.concat(F.lower(host), F.substring(pattern, F.length(host) + 1, F.length(pattern)))
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals in which each pattern of a list was in force: ``valid_from`` up to ``valid_to``.
 
@@ -42,7 +48,7 @@ def validity(entries: DataFrame) -> DataFrame:
     any of the columns are void.
     """
     changes = (entries.where("list is not null and pattern is not null and changed_at is not null and action in ('add', 'remove')")
-               .groupBy("list", F.lower("pattern").alias("pattern"), "changed_at").agg(F.max("action").alias("action")))
+               .groupBy("list", _lower_host(F.col("pattern")).alias("pattern"), "changed_at").agg(F.max("action").alias("action")))
     following = F.lead("changed_at").over(Window.partitionBy("list", "pattern").orderBy("changed_at"))
     return changes.select("list", "pattern", "action", F.col("changed_at").alias("valid_from"), following.alias("valid_to")).where("action = 'add'").drop("action")
 
