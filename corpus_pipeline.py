@@ -23,7 +23,7 @@ from ledgerloom.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter."""
+    """Drop documents without any letter, and fill in the language of those without a label."""
     return drop_unidentified(docs)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import BLOCK_BYTES, put_back, schema_with, set_aside, text_bytes, with_columns
+from ledgerloom.llm.words import BLOCK_BYTES, put_back, quoted, schema_with, set_aside, text_bytes, with_columns
 from ledgerloom.tables import read_table
 
 #: The answer for a text without letters.
@@ -132,11 +132,17 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> DataFrame:
-    """The texts whose language can be told, with the columns they had."""
-    profiles = learn_profiles(docs.where(~is_held_out(doc_id)), text, lang)
-    found = identify_languages(set_aside(docs, text), profiles, text)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*put_back(docs.columns, text))
+def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The texts with letters, with the columns they had; a null ``lang`` becomes the language found.
+
+    Profiles come from all texts with a label.  If there are none, no
+    language can be told: texts with letters stay, and so does their null.
+    """
+    profiles = learn_profiles(docs, text, lang)
+    if not profiles:
+        return docs.where(F.col(quoted(text)).rlike(r"\p{L}"))
+    found = identify_languages(set_aside(docs, text, lang), profiles, text).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn(lang, F.coalesce(F.col(quoted(lang)), "lang_pred")).select(*put_back(docs.columns, text, lang))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

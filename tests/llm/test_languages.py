@@ -26,3 +26,12 @@ def test_odd_rows(spark, odd_texts):
     assert identify_languages(docs, {}).where("lang_pred = 'und' and score = 0").count() == 4
     empty = spark.createDataFrame([], "doc_id bigint, text string, lang string")
     assert drop_unidentified(empty).columns == empty.columns and drop_unidentified(empty).count() == 0
+
+
+def test_texts_stay_without_labels_and_get_a_missing_one(spark):
+    """Texts made up for this test."""
+    texts = ["the cat and the dog " * 5, "der Hund und die Katze " * 5, "the dog and a cat", "der Hund und eine Katze", "текст", "12 ?!", None]
+    docs = lambda langs: spark.createDataFrame([(i, t, n) for i, (t, n) in enumerate(zip(texts, langs))], "doc_id bigint, text string, lang string")
+    assert sorted((r["doc_id"], r["lang"]) for r in drop_unidentified(docs([None] * 7)).collect()) == [(i, None) for i in range(5)]
+    found = {r["doc_id"]: r["lang"] for r in drop_unidentified(docs(["en", "de", None, None, "ru", None, None])).collect()}
+    assert found == {0: "en", 1: "de", 2: "en", 3: "de", 4: "ru"}
