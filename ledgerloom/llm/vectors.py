@@ -9,8 +9,11 @@
    search keeps its best nodes, and expands every node inside the wanted
    range.  A search that ends without finding its own class starts again
    from there.
-5. Links are confirmed by cosine in double precision, counted once in the
-   first shard that both ends share, and joined into components.
+5. Links are confirmed by cosine in double precision, and counted once in
+   the first shard that both ends share.
+6. Classes so near the border of another centre's members that a link may
+   cross it are compared with these directly.  This counts the links whose
+   ends share no shard.  All links are joined into components.
 
 Shards over the block size are searched pair of blocks by pair of blocks, so
 no task depends on how many vectors lie close together.
@@ -38,6 +41,11 @@ SAMPLE_PER_CENTRE = 32
 #: Members of a shard that one task holds from each of two blocks.
 BLOCK_MEMBERS = 600
 
+#: Members of the centres that one task compares with vectors across their borders, most rows of either side, and cosines at once.
+PACK_MEMBERS = 16384
+SIDE_MEMBERS = 100_000
+TILE = 4_000_000
+
 #: Neighbours kept, candidates looked at, and how much closer a kept neighbour has to be to replace another.
 DEGREE = 24
 CANDIDATES = 64
@@ -166,6 +174,95 @@ def _search(threshold: float):
     return similar
 
 
+def centres_in_reach(units: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each unit vector, and a mask of all centres whose members it may be linked to.
+
+    These are the centres whose border with the nearest one is within half
+    the angle of ``threshold``.  Of two vectors within that angle on either
+    side of a border, one is within half of it, so one of any two such
+    vectors has the nearest centre of the other in its mask.
+    """
+    near = units @ centres.T
+    nearest = near.argmax(axis=1)
+    squares = (centres ** 2).sum(axis=1)
+    apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * centres @ centres.T, 0))
+    reach = np.sqrt(max(1 - threshold, 0) / 2)  # sine of half the angle
+    return nearest, near.max(axis=1, keepdims=True) - near <= reach * apart[nearest] + 1e-7
+
+
+def _send_across(centres: np.ndarray, threshold: float, packs: int, slices: int):
+    """Send every class to the task of its nearest centre, and as a visitor to those whose members may be linked to it."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            units = _stack(batch.column("embedding"))
+            width = max(units.shape[1], centres.shape[1])
+            pad = lambda m: np.pad(m, ((0, 0), (0, width - m.shape[1])))
+            nearest, goes = centres_in_reach(pad(units), pad(centres), threshold)
+            two = np.argsort(-(pad(units) @ pad(centres).T), axis=1)[:, :2]
+            bits = np.packbits(goes, axis=1)
+            np.put_along_axis(goes, two, False, axis=1)  # their shards are searched already
+            goes[np.arange(len(goes)), nearest] = False
+            own = batch.column("member").to_numpy() % slices
+            sent = pa.RecordBatch.from_pydict({
+                "nearest": pa.array(nearest), "two": pa.array(two.tolist(), pa.list_(pa.int64())),
+                "reach": pa.array([row.tobytes() for row in bits], pa.binary()), "member": batch.column("member"),
+                "weight": batch.column("weight"), "embedding": batch.column("embedding")})
+            for pack in range(packs):
+                for visitor, some in ((False, nearest % packs == pack), (True, goes[:, pack::packs].any(axis=1))):
+                    at = np.flatnonzero(some)
+                    for other in range(slices if len(at) else 0):
+                        low, high = (other, own[at]) if visitor else (own[at], other)
+                        task = (pack * slices + low) * slices + high
+                        rows = sent.take(pa.array(at))
+                        yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(np.full(len(at), visitor)), *rows.columns], ["task", "visitor", *sent.schema.names])
+    return send
+
+
+def _compare_across(threshold: float):
+    def has(bits: np.ndarray, centre: np.ndarray | int) -> np.ndarray:
+        byte = bits[:, centre >> 3] if np.isscalar(centre) else bits[np.arange(len(bits)), centre >> 3]
+        return (byte >> (7 - (centre & 7)) & 1).astype(bool)
+
+    def compare(task: pa.Table) -> pa.Table:
+        units, visitor = _stack(task.column("embedding").combine_chunks()), task.column("visitor").to_numpy()
+        nearest, member, weight = (task.column(c).to_numpy() for c in ("nearest", "member", "weight"))
+        two = np.array(task.column("two").to_pylist())
+        bits = np.stack([np.frombuffer(b.as_py(), np.uint8) for b in task.column("reach")])
+        out = [(np.empty(0, np.int64),) * 3]
+        for centre in np.unique(nearest[~visitor]).tolist():
+            guests = np.flatnonzero(visitor & has(bits, centre) & (nearest != centre) & (two != centre).all(axis=1))
+            home = np.flatnonzero(~visitor & (nearest == centre))
+            step = max(1, TILE // max(len(guests), 1))
+            for low in range(0, len(home) if len(guests) else 0, step):
+                one, other = np.nonzero(units[home[low:low + step]] @ units[guests].T >= threshold)
+                one, other = home[low:low + step][one], guests[other]
+                apart = (two[one][:, :, None] != two[other][:, None, :]).all(axis=(1, 2))
+                # A pair that meets at both nearest centres counts at the first.
+                new = apart & (~has(bits[one], nearest[other]) | (centre < nearest[other]))
+                if new.any():
+                    out.append(_linked(member, weight, one[new], other[new]))
+        return pa.table(dict(zip(("member", "links", "reaches"), map(np.concatenate, zip(*out)))))
+    return compare
+
+
+def _linked(member: np.ndarray, weight: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each member of the given pairs, the summed weight of its partners, and the least member it reaches."""
+    rows, place = np.unique(np.r_[one, other], return_inverse=True)
+    a, b = place[:len(one)], place[len(one):]
+    links, least = np.zeros(len(rows), np.int64), member[rows]
+    np.add.at(links, a, weight[other])
+    np.add.at(links, b, weight[one])
+    while True:
+        now = least.copy()
+        np.minimum.at(now, a, least[b])
+        np.minimum.at(now, b, least[a])
+        if (now == least).all():
+            return member[rows], links, least
+        least = now
+
+
 def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", threshold: float = THRESHOLD) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -192,7 +289,13 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     dealt = scratch.store(deal_blocks(shards, BLOCK_MEMBERS))
     lists = dealt.groupBy("task").applyInArrow(lambda task: _adjacency(task), "member bigint, near array<bigint>")
     united = lists.groupBy("member").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    links = scratch.store(count_links(dealt.join(united, "member"), _search(threshold)))
+    links = count_links(dealt.join(united, "member"), _search(threshold))
+    if count > 2:  # else all vectors share a shard
+        across = classes.mapInArrow(_send_across(centres, threshold, n // PACK_MEMBERS + 1, n // SIDE_MEMBERS + 1),
+                                    "task bigint, visitor boolean, nearest bigint, two array<bigint>, reach binary, member bigint, weight bigint, embedding array<double>")
+        compare = _compare_across(threshold)
+        links = links.union(across.groupBy("task").applyInArrow(lambda task: compare(task), "member bigint, links bigint, reaches bigint"))
+    links = scratch.store(links)
 
     components = connected_components(links, "member", "reaches").withColumnRenamed("node", "member")
     linked = links.groupBy("member").agg(F.sum("links").alias("links"))

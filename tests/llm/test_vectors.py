@@ -1,6 +1,7 @@
 import numpy as np
 
-from ledgerloom.llm.vectors import link_recall, link_vectors, linked_embeddings
+from ledgerloom.llm import vectors
+from ledgerloom.llm.vectors import centres_in_reach, fit_centres, link_recall, link_vectors, linked_embeddings
 
 
 def expected(rows, threshold=0.95):
@@ -34,6 +35,30 @@ def test_groups_of_all_sizes_match_brute_force(spark):
     assert sum(g[2] != e[2] for g, e in zip(got, exact)) < 0.01 * len(rows)
 
 
+def test_near_vectors_meet_without_clusters():
+    """Evenly spread vectors, each with another at a cosine just over the threshold, among 300 centres."""
+    draw = np.random.default_rng(5)
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    one, way = unit(draw.normal(size=(5000, 16))), draw.normal(size=(5000, 16))
+    other = 0.951 * one + np.sqrt(1 - 0.951 ** 2) * unit(way - (way * one).sum(axis=1, keepdims=True) * one)
+    centres = fit_centres(unit(draw.normal(size=(9600, 16))), 300)
+    (home, goes), (other_home, other_goes) = (centres_in_reach(v, centres, 0.95) for v in (one, other))
+    rows = np.arange(5000)
+    assert (home != other_home).sum() > 1000
+    assert (goes[rows, other_home] | other_goes[rows, home]).all()
+
+
+def test_links_across_many_borders(spark, monkeypatch):
+    """Evenly spread vectors without clusters, cut into 150 shards and several tasks."""
+    for name, value in (("SHARD_MEMBERS", 20), ("PACK_MEMBERS", 1000), ("SIDE_MEMBERS", 2000)):
+        monkeypatch.setattr(vectors, name, value)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(3000, 6)))]
+    got = sorted(tuple(r)[:3] for r in link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect())
+    exact = expected(rows)
+    assert all(g[1] <= e[1] for g, e in zip(got, exact))
+    assert sum(g[1] for g in got) > 0.995 * sum(e[1] for e in exact) > 1000
+
+
 def test_given_tables(spark, odd, sf001):
     for folder in (odd, sf001):
         frame = spark.read.parquet(f"{folder}/embeddings.parquet")
