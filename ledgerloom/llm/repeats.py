@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import (
-    BETWEEN_BLANKS, Words, put_back, quoted, run_hashes, run_starts, schema_with, set_aside, with_columns, word_blocks,
+    BETWEEN_BLANKS, Words, joined, put_back, quoted, run_hashes, run_starts, schema_with, set_aside, with_columns, word_blocks,
 )
 from ledgerloom.tables import read_table
 
@@ -90,32 +90,13 @@ def _cut(length: int, buckets: int, text: str):
             before = np.r_[0, np.cumsum(gone)]
             n_words[row:last] = words.counts
             n_removed[row:last] = before[words.first[1:]] - before[words.first[:-1]]
-            kept.append(_joined(words, ~gone))
+            kept.append(joined(words, ~gone))
         new = {"n_words": pa.array(n_words), "n_removed": pa.array(n_removed),
                "kept_text": pa.concat_arrays(kept) if kept else pa.array([], pa.string())}
         return pa.table(with_columns(chunk.drop_columns(["_chunk"]), new))
     return cut
 
 
-def _joined(words: Words, keep: np.ndarray) -> pa.Array:
-    """The kept words of each text, joined by one blank."""
-    starts, ends = words.starts[keep], words.ends[keep]
-    before = np.r_[0, np.cumsum(keep)]
-    first = before[words.first]
-    lengths = ends - starts + 1  # each with the blank after it
-    begins = np.cumsum(lengths) - lengths
-    total = int(lengths.sum())
-    place = np.arange(total) + np.repeat(starts - begins, lengths)
-    data = words.data[np.minimum(place, max(len(words.data) - 1, 0))] if total else np.empty(0, np.uint8)
-    data[begins + lengths - 1] = 0x20
-    # The last word of a text has no blank after it.
-    last = first[1:][np.diff(first) > 0] - 1
-    stays = np.ones(total, bool)
-    stays[begins[last] + lengths[last] - 1] = False
-    offsets = np.r_[begins, total][first] - np.r_[0, np.cumsum(np.diff(first) > 0)]
-    return pa.Array.from_buffers(pa.string(), len(first) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[stays])])
-
-
 def cut_repeats(docs: DataFrame, text: str = "text", length: int = PASSAGE_WORDS,
                 chunk_bytes: int = CHUNK_BYTES, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     """Remove every word inside a run of ``length`` words that also starts elsewhere.
