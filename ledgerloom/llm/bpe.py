@@ -6,8 +6,10 @@ the encoding of some prefix followed by one token, and a token may follow
 another exactly when the two stay apart if merged alone.  A state therefore
 holds the prefixes that a longer token could still start from, each with its
 last token; none is further back than the longest token.  Each step writes
-the token with which the bytes so far end.  At the end of the word, which is
-as far as merges reach, these markers name its tokens from last to first.
+the token with which the bytes so far end.  Going back over these markers
+from each open prefix leads to a place that all of them share, and the tokens
+up to there are settled: they are emitted after a bounded lookahead, however
+long the word.
 
 States are built when a text first needs them and then kept, so the
 transducer is determinised only as far as the texts go.  Decoding feeds the
@@ -30,15 +32,21 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import schema_with, with_columns
+from ledgerloom.llm.words import quoted
+from ledgerloom.session import ship_package
 from ledgerloom.tables import read_table
 
 #: How these vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Parts of texts, and transitions, that a task remembers before it starts afresh.
-KEPT_PARTS = 300_000
+#: What a task remembers before it starts afresh: memory for encoded parts of texts (twice), and transitions.
+KEPT_BYTES = 40 << 20
 KEPT_STEPS = 400_000
+#: A longer part is encoded each time it comes up; a shorter one takes about so much memory besides its characters.
+KEPT_LENGTH = 40
+ENTRY_BYTES = 200
+#: Bytes of a word read before its settled tokens are emitted.
+LOOKAHEAD = 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,6 +63,7 @@ class Transducer:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.children: list[dict[int, int]] = [{}]
         self.token_at = [-1]
+        self.depth = [0]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
@@ -62,9 +71,10 @@ class Transducer:
                     self.children[node][byte] = len(self.children)
                     self.children.append({})
                     self.token_at.append(-1)
+                    self.depth.append(self.depth[node] + 1)
                 node = self.children[node][byte]
             self.token_at[node] = rank
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.made_of: dict[int, tuple[int, int] | None] = {}
         self.forget()
 
@@ -73,7 +83,7 @@ class Transducer:
         start = ((0, -1),)
         self.states = [start]
         self.number = {start: 0}
-        self.steps: dict[int, tuple[int, int]] = {}
+        self.steps: dict[int, int] = {}  # state and byte: next state and token, each pair packed in one number
 
     def merge(self, word: bytes, down_to: int = 1) -> list[int]:
         """Plain byte-pair merging: the lowest-ranked neighbours first, from the left."""
@@ -94,9 +104,9 @@ class Transducer:
 
     def may_follow(self, last: int, token: int) -> bool:
         """Whether ``token`` can stand right after ``last`` (-1: at the start of a word)."""
-        known = self.apart.get((last, token))
+        known = self.apart.get(last << 32 | token)
         if known is None:
-            known = self.apart[last, token] = self.stay_apart(last, token)
+            known = self.apart[last << 32 | token] = self.stay_apart(last, token)
         return known
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -124,7 +134,7 @@ class Transducer:
             else:
                 return True
 
-    def step(self, state: int, byte: int) -> tuple[int, int]:
+    def step(self, state: int, byte: int) -> int:
         """Build one transition: the next state, and the token with which the bytes so far end."""
         going, ended = [], -1
         for node, last in self.states[state]:
@@ -140,20 +150,39 @@ class Transducer:
         number = self.number.setdefault(reached, len(self.states))
         if number == len(self.states):
             self.states.append(reached)
-        self.steps[state << 8 | byte] = number, ended
-        return number, ended
+        packed = self.steps[state << 8 | byte] = number << 32 | ended
+        return packed
 
     def encode(self, word: bytes) -> list[int]:
         if word in self.ranks:
             return [self.ranks[word]]
-        if len(self.steps) > KEPT_STEPS:
+        if max(len(self.steps), len(self.apart)) > KEPT_STEPS:
             self.forget()
             self.apart.clear()
-        state, ended, known = 0, [], self.steps.get
-        for byte in word:
-            state, token = known(state << 8 | byte) or self.step(state, byte)
-            ended.append(token)
-        at, tokens = len(word), []
+        state, ended, tokens, known = 0, [], [], self.steps.get
+        for begin in range(0, len(word), LOOKAHEAD):
+            if begin:
+                settled = self.settled(state, ended)
+                tokens += self.back(ended[:settled])
+                del ended[:settled]
+            for byte in word[begin:begin + LOOKAHEAD]:
+                packed = known(state << 8 | byte) or self.step(state, byte)
+                ended.append(packed & 0xFFFFFFFF)
+                state = packed >> 32
+        return tokens + self.back(ended)
+
+    def settled(self, state: int, ended: list[int]) -> int:
+        """The last place that lies on the way back from every open prefix."""
+        places = {len(ended) - self.depth[node] for node, _ in self.states[state]}
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - len(self.bytes_of[ended[last - 1]]))
+        return places.pop()
+
+    def back(self, ended: list[int]) -> list[int]:
+        """The tokens that the markers name, from the last one back to the first."""
+        at, tokens = len(ended), []
         while at:
             token = ended[at - 1]
             tokens.append(token)
@@ -177,6 +206,7 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.earlier: dict[str, bytes] = {}
+        self.held = 0
         self.transducer = Transducer(ranks)
         # The pattern's white space is Unicode's, which leaves out the separators U+001C to U+001F.
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
@@ -184,11 +214,15 @@ class Encoder(dict):
     def __missing__(self, part: str) -> bytes:
         if part.strip() != part or not part:
             raise UnevenBlanks
-        if len(self) >= KEPT_PARTS:
+        if len(part) > KEPT_LENGTH:
+            return self.whole(" " + part)
+        if self.held >= KEPT_BYTES:
             # Parts still in use move over from the earlier half as they come up again.
             self.earlier = dict(self)
             self.clear()
+            self.held = 0
         packed = self[part] = self.earlier.get(part) or self.whole(" " + part)
+        self.held += ENTRY_BYTES + 2 * len(part) + len(packed)
         return packed
 
     def whole(self, text: str) -> bytes:
@@ -214,37 +248,46 @@ def decode_stream(tokens: Iterable[int], bytes_of: dict[int, bytes], at_once: in
     yield decoder.decode(b"", final=True)
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN, read_back: bool = False) -> DataFrame:
     """Add ``tokens``, the ids of every whole text; strings of special tokens are ordinary text.
 
     A null text is an empty one and has no tokens.  ``tokens`` replaces an
-    input column of that name.
+    input column of that name.  Only the texts go to Python.  With
+    ``read_back`` the tokens of every text are decoded at once, and the job
+    fails if they don't give the text again.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pa.default_memory_pool().release_unused()  # left over from earlier steps in the same process
         encoder = Encoder(shared.value, pattern)
-        for batch in batches:
-            packed = [encoder.encode(value.as_py() or "") for value in batch.column(text)]
+        for column in columns:
+            packed = []
+            for value in column:
+                value = value.as_py() or ""
+                packed.append(encoder.encode(value))
+                if read_back and "".join(decode_stream(np.frombuffer(packed[-1], np.int32).tolist(), encoder.transducer.bytes_of)) != value:
+                    raise ValueError(f"the tokens of a text of {len(value)} characters don't give it back")
             ends = np.cumsum([0, *map(len, packed)]) // 4
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_pydict(with_columns(batch, {"tokens": tokens}))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return docs.mapInArrow(encode, schema_with(docs, "tokens array<int>"))
+    return docs.withColumn("tokens", encode(quoted(text)))
 
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens") -> DataFrame:
     """Add ``decoded``, the text that the tokens stand for; null tokens give an empty text."""
+    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("string")
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
-            column = batch.column(tokens)
-            texts = ["".join(decode_stream(t.values.to_numpy(zero_copy_only=False).tolist(), bytes_of)) if t.is_valid else "" for t in column]
-            yield pa.RecordBatch.from_pydict(with_columns(batch, {"decoded": pa.array(texts, pa.string())}))
+        for column in columns:
+            yield pa.array(["".join(decode_stream(t.values.to_numpy(zero_copy_only=False).tolist(), bytes_of)) if t.is_valid else "" for t in column], pa.string())
 
-    return encoded.mapInArrow(decode, schema_with(encoded, "decoded string"))
+    return encoded.withColumn("decoded", decode(quoted(tokens)))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

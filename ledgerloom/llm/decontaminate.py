@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import (
     LETTERS_AND_DIGITS, put_back, schema_with, set_aside, split_words, text_bytes, with_columns, word_blocks,
 )
-from ledgerloom.session import shared_root
+from ledgerloom.session import shared_root, ship_package
 from ledgerloom.tables import read_table
 
 #: Consecutive words of a test text that count as a leak.
@@ -202,6 +202,7 @@ def mark_leaks(docs: DataFrame, tests: DataFrame, text: str = "text", item: str
     marked alike; without test texts nothing is hit.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     found = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "leak_spans": F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)"),
                               "leaked_items": F.expr("cast(array() as array<string>)"), "longest_match": F.lit(0).cast("bigint")})
     tests = tests.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.coalesce(F.col(item_text), F.lit("")).alias("text"))

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import (
-    BETWEEN_BLANKS, Words, joined, put_back, quoted, run_hashes, run_starts, schema_with, set_aside, with_columns, word_blocks,
+    BETWEEN_BLANKS, Words, joined, put_back, quoted, run_hashes, run_starts, schema_with, set_aside, with_columns,
+    without_words, word_blocks,
 )
+from ledgerloom.session import ship_package
 from ledgerloom.tables import read_table
 
 #: A passage of this many words is cut wherever it occurs more than once.
@@ -71,7 +73,7 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _cut(length: int, buckets: int, text: str):
+def _cut(length: int, buckets: int, text: str, keep_blanks: bool):
     def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         blocks = [(row, last, words, *_edges(words, length)) for row, last, words in word_blocks(chunk.column(text), BETWEEN_BLANKS, lower=False)]
         edges, times = np.unique(np.concatenate([b[4] for b in blocks]), return_counts=True) if blocks else (np.empty(0, np.uint64), np.empty(0, int))
@@ -90,7 +92,7 @@ def _cut(length: int, buckets: int, text: str):
             before = np.r_[0, np.cumsum(gone)]
             n_words[row:last] = words.counts
             n_removed[row:last] = before[words.first[1:]] - before[words.first[:-1]]
-            kept.append(joined(words, ~gone))
+            kept.append(without_words(words, gone) if keep_blanks else joined(words, ~gone))
         new = {"n_words": pa.array(n_words), "n_removed": pa.array(n_removed),
                "kept_text": pa.concat_arrays(kept) if kept else pa.array([], pa.string())}
         return pa.table(with_columns(chunk.drop_columns(["_chunk"]), new))
@@ -98,16 +100,19 @@ def _cut(length: int, buckets: int, text: str):
 
 
 def cut_repeats(docs: DataFrame, text: str = "text", length: int = PASSAGE_WORDS,
-                chunk_bytes: int = CHUNK_BYTES, bucket_words: int = BUCKET_WORDS) -> DataFrame:
+                chunk_bytes: int = CHUNK_BYTES, bucket_words: int = BUCKET_WORDS, keep_blanks: bool = False) -> DataFrame:
     """Remove every word inside a run of ``length`` words that also starts elsewhere.
 
     Words are what stands between blanks.  Runs are judged on the texts as
     given, so all copies of a passage go, also within one text.  Added
     columns: ``n_words``, ``n_removed`` and ``kept_text``, the words that
-    stay, joined by one blank; they replace input columns of the same name.
+    stay, joined by one blank, or with ``keep_blanks`` the text with all its
+    line breaks and blanks outside the passages; they replace input columns
+    of the same name.
     A null or blank text has no words and an empty ``kept_text``.  Repeated
     rows are copies of each other like any other texts.
     """
+    ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = size // chunk_bytes + 1
     buckets = size // 5 // bucket_words + 1
@@ -118,12 +123,12 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = PASSAGE_WORDS
     sent = dealt.groupBy("_chunk").applyInArrow(_send_edges(length, buckets, text), "chunk bigint, bucket bigint, edges binary")
     answers = sent.groupBy("bucket").applyInArrow(_answer, "chunk bigint, bucket bigint, repeated binary")
     return dealt.groupBy("_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _cut(length, buckets, text), schema_with(docs, "n_words bigint, n_removed bigint, kept_text string"))
+        _cut(length, buckets, text, keep_blanks), schema_with(docs, "n_words bigint, n_removed bigint, kept_text string"))
 
 
 def without_repeats(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The texts without their repeated passages; a text that has none stays as it is."""
-    cut = cut_repeats(set_aside(docs, text), text, **options)
+    """The texts without their repeated passages; everything else in them stays as it is."""
+    cut = cut_repeats(set_aside(docs, text), text, keep_blanks=True, **options)
     return cut.withColumn(text, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(text))).select(*put_back(docs.columns, text))
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.links import count_links, deal_blocks
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.session import ship_package
 from ledgerloom.storage import Scratch
 from ledgerloom.tables import read_table
 
@@ -272,6 +273,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     confirmed link is real; a few may be missed (``link_recall`` measures
     how many).
     """
+    ship_package(vectors.sparkSession)
     spark = vectors.sparkSession
     scratch = Scratch(spark, "vectors")
     usable = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(embedding, x -> x <> 0)")

@@ -54,7 +54,8 @@ class Words:
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    first: np.ndarray  # one more entry than there are texts
+    first: np.ndarray    # one more entry than there are texts
+    offsets: np.ndarray  # where each text begins in ``data``, and the end
 
     @property
     def counts(self) -> np.ndarray:
@@ -110,7 +111,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, lowe
     opened[1:] &= ~inside[:-1] | edge[1:-1]
     closed[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(opened), np.flatnonzero(closed) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def word_blocks(column: pa.Array, is_word: np.ndarray, lower: bool) -> Iterator[tuple[int, int, Words]]:
@@ -148,6 +149,21 @@ def joined(words: Words, keep: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(first) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[stays])])
 
 
+def without_words(words: Words, gone: np.ndarray) -> pa.Array:
+    """Each text as it was but for the words that are ``gone`` and what stands between two of them."""
+    taken = np.flatnonzero(gone)
+    text = np.searchsorted(words.first, taken, "right")
+    ends = words.ends[taken]
+    on = np.flatnonzero((np.diff(taken) == 1) & (np.diff(text) == 0))
+    ends[on] = words.starts[taken[on + 1]]
+    cover = np.zeros(len(words.data) + 1, np.int32)
+    np.add.at(cover, words.starts[taken], 1)
+    np.add.at(cover, ends, -1)
+    stays = np.cumsum(cover[:-1]) == 0
+    offsets = np.r_[0, np.cumsum(stays)][words.offsets]
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[stays])])
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` consecutive word hashes.
 

@@ -5,7 +5,10 @@ import random
 import pytest
 import tiktoken
 
-from ledgerloom.llm.bpe import SPLIT_PATTERN, Transducer, decode_stream, decode_texts, document_tokens, encode_texts, read_ranks
+from ledgerloom.llm.bpe import (
+    ENTRY_BYTES, KEPT_BYTES, KEPT_STEPS, SPLIT_PATTERN, Encoder, Transducer, decode_stream, decode_texts, document_tokens, encode_texts,
+    read_ranks,
+)
 from tests.llm.conftest import texts_of
 
 
@@ -47,6 +50,27 @@ def test_transducer_equals_plain_merging(ranks):
             assert list(transducer.encode(word)) == transducer.merge(word), word
 
 
+def test_long_words_emit_settled_tokens(ranks, encoding):
+    """Made-up words far longer than the lookahead, among them one that keeps long tokens open."""
+    draw, transducer = random.Random(9), Transducer(ranks)
+    for letters in ("a", "aeinrst", "漢字日本語文", "=-"):
+        word = "".join(draw.choice(letters) for _ in range(9000))
+        assert transducer.encode(word.encode()) == encoding.encode_ordinary(word)
+
+
+def test_memory_stays_level_on_texts_without_blanks(ranks):
+    draw, encoder = random.Random(3), Encoder(ranks)
+    held = []
+    for part in range(3):
+        for _ in range(120):
+            encoder.encode("".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(2000)))
+        held.append((len(encoder) + len(encoder.earlier), max(len(encoder.transducer.steps), len(encoder.transducer.apart))))
+    assert all(parts == 0 and steps <= KEPT_STEPS + 20_000 for parts, steps in held)
+    for i in range(300_000):
+        encoder.encode(f"x word{i}")
+    assert encoder.held <= KEPT_BYTES + 1000 and len(encoder) < KEPT_BYTES // ENTRY_BYTES
+
+
 def test_decoding_waits_for_whole_characters(ranks):
     tokens = [ranks[bytes([b])] for b in "é漢🙂".encode()]
     pieces = list(decode_stream(tokens, {r: t for t, r in ranks.items()}, at_once=1))
@@ -56,4 +80,5 @@ def test_decoding_waits_for_whole_characters(ranks):
 def test_odd_rows(spark, odd_texts, ranks):
     rows = decode_texts(encode_texts(odd_texts, ranks), ranks).collect()
     assert len(rows) == odd_texts.count() and all(r["decoded"] == (r["text"] or "") for r in rows)
+    assert encode_texts(odd_texts, ranks, read_back=True).where("size(tokens) > 0").count() == sum(bool(r["text"]) for r in rows)
     assert encode_texts(odd_texts.limit(0), ranks).count() == 0

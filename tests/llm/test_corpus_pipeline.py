@@ -14,6 +14,8 @@ def test_stages_keep_clean_documents_and_columns(spark, sf0001):
 
 def test_stages_take_odd_rows(spark, sf0001, odd_texts):
     docs = odd_texts.selectExpr("*", "'en' lang", "'src' source", "length(text) n_chars")
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        assert stage(spark, docs, sf0001).columns == docs.columns, name
+    for name, stage in corpus_pipeline.STAGES:
+        last = stage is corpus_pipeline.STAGES[-1][1]
+        out = stage(spark, docs, sf0001)
+        assert out.columns == docs.columns + ["tokens"] * last and (not last or out.where("tokens is not null").count() == docs.count()), name
         assert stage(spark, docs.limit(0), sf0001).count() == 0, name

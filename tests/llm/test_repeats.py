@@ -44,3 +44,11 @@ def test_odd_rows(spark, odd_texts):
     kept = without_repeats(odd_texts)
     assert kept.columns == odd_texts.columns and kept.where("kept_text = 'mine'").count() == len(rows)
     assert cut_repeats(odd_texts.limit(0)).count() == 0
+
+
+def test_text_outside_a_passage_stays_as_it_was(spark):
+    passage = "\n".join(f"shared line {i}" for i in range(20))
+    code = "def f(x):\n    if x:\n        return  1\n\n"
+    rows = [(1, code + passage + "\n\tlast  line\n"), (2, "é\n" + passage), (3, code)]
+    kept = without_repeats(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert dict(map(tuple, kept.collect())) == {1: code + "\n\tlast  line\n", 2: "é\n", 3: code}
