@@ -47,9 +47,9 @@ def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids of every document."""
+    """Add the token ids of every document, read back to make sure that they hold the whole text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return encode_texts(docs, ranks)
+    return encode_texts(docs, ranks, read_back=True)
 
 
 STAGES = [
