@@ -71,15 +71,27 @@ def read_table_at(batch_schema, spark, target: str) -> DataFrame:
     return spark.read.schema(batch_schema).parquet(target).select(*batch_schema.fieldNames())
 
 
+def batch_prints(batch: DataFrame, batch_col: str) -> DataFrame:
+    """Rows and a checksum of the contents of each extract batch."""
+    contents = F.xxhash64(*batch.columns).cast("decimal(20,0)")
+    return batch.groupBy(batch_col).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(contents).alias("contents"))
+
+
 def mark_committed(batch: DataFrame, target: str, batch_col: str) -> None:
-    """Record each batch of ``batch`` as merged into ``target`` (written after the merge)."""
-    batch.select(batch_col).distinct().coalesce(1).write.mode("append").parquet(join(target, "_committed"))
+    """Record what ``batch`` held of each extract batch as merged into ``target`` (written after the merge)."""
+    batch_prints(batch, batch_col).coalesce(1).write.mode("append").parquet(join(target, "_committed"))
 
 
 def pending(batch: DataFrame, target: str, batch_col: str) -> DataFrame:
-    """Rows of batches not yet merged into ``target``, in whatever order batches arrive."""
+    """Rows of extract batches not yet merged into ``target`` with the same contents.
+
+    A batch that comes in parts, or again with more rows, is merged again:
+    the merge keeps what it already holds.
+    """
     spark, folder = batch.sparkSession, join(target, "_committed")
     if not exists(spark, folder):
         return batch
-    done = spark.read.schema(batch.select(batch_col).schema).parquet(folder).distinct()
-    return batch.join(done, batch_col, "left_anti").select(*batch.columns)
+    prints = batch_prints(batch, batch_col)
+    done = spark.read.schema(prints.schema).parquet(folder).distinct()
+    todo = prints.join(done, prints.columns, "left_anti")
+    return batch.join(todo, batch_col, "left_semi").select(*batch.columns)

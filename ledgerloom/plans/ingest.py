@@ -56,8 +56,9 @@ def ingest_receipt_lines(spark: SparkSession, lines: DataFrame, outlets: DataFra
     """Merge the extract batches that ``target`` doesn't hold yet, in any order of arrival.
 
     A line's newest extraction replaces older ones, repeats count once; each
-    batch is recorded only after the merge succeeds, so a stopped run
-    merges its batches again.
+    batch is recorded with its contents, and only after the merge succeeds,
+    so a stopped run merges its batches again, and the second part of a
+    batch isn't taken for the first.
     """
     todo = pending(lines, target, "extract_batch").checkpoint(eager=True)
     if todo.isEmpty():

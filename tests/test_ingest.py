@@ -48,6 +48,20 @@ def test_receipt_ingest_in_runs_equals_one_run(spark, odd):
     assert q.where(F.col("reject_reason").isNull()).count() == 0
 
 
+def test_receipt_ingest_of_split_batches_in_any_order(spark, odd):
+    lines = read_table(spark, odd, "receipt_lines")
+    outlets, products = read_table(spark, odd, "outlets"), read_table(spark, odd, "products")
+    schema = I.staged_lines(lines, outlets, products).schema
+    part = F.pmod(F.xxhash64("receipt_id", "line_no"), F.lit(2))
+    cut = lines.select(F.percentile_approx("extract_batch", 0.5)).first()[0]
+    newest, oldest = lines.where(F.col("extract_batch") > cut), lines.where(F.col("extract_batch") <= cut)
+    one, many = tempfile.mkdtemp() + "/one", tempfile.mkdtemp() + "/many"
+    I.ingest_receipt_lines(spark, lines, outlets, products, one)
+    for drop in (newest.where(part == 1), newest.where(part == 0), newest.where(part == 1), oldest.where(part == 0), oldest):
+        I.ingest_receipt_lines(spark, drop, outlets, products, many)
+    assert rows(I.current_lines_table(spark, many, schema)) == rows(I.current_lines_table(spark, one, schema))
+
+
 def test_buyer_master_in_ordered_runs(spark, odd):
     log = read_table(spark, odd, "buyers")
     one = tempfile.mkdtemp() + "/one"
