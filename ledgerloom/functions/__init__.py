@@ -5,7 +5,7 @@ it stays inside whole-stage code generation; nothing runs in Python.
 """
 
 from ledgerloom.functions.calendar import (
-    hour_start, iso_week, iso_year, month_start, utc_date, utc_hour, wall_to_instant,
+    hour_start, instant_to_wall, iso_week, iso_year, month_start, utc_date, utc_hour, wall_to_instant,
     week_start, weekday_iso,
 )
 from ledgerloom.functions.money import dec, dec_sum, exact_double_sum, ratio
@@ -15,7 +15,7 @@ from ledgerloom.functions.text import (
 )
 
 __all__ = [
-    "hour_start", "iso_week", "iso_year", "month_start", "utc_date", "utc_hour",
+    "hour_start", "instant_to_wall", "iso_week", "iso_year", "month_start", "utc_date", "utc_hour",
     "wall_to_instant", "week_start", "weekday_iso",
     "dec", "dec_sum", "exact_double_sum", "ratio",
     "KNOWN_EVENT_NAMES", "card_digits", "clean_email", "event_name",

@@ -54,6 +54,11 @@ def utc_date(c) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(c)) / 86_400_000_000).cast("int"))
 
 
+def instant_to_wall(c, tz: str) -> Column:
+    """The zone-less wall-clock time of an instant in the IANA zone ``tz``."""
+    return F.convert_timezone(F.current_timezone(), F.lit(tz), _c(c).cast("timestamp_ntz"))
+
+
 def wall_to_instant(ts_ntz, tz) -> Column:
     """The instant of a zone-less wall-clock time read in the IANA zone ``tz`` (per row)."""
     ts = _c(ts_ntz)

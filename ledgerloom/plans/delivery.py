@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ledgerloom.functions.calendar import week_start
 from ledgerloom.functions.money import dec, dec_sum
 from ledgerloom.functions.text import clean_email
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.periods import complete_periods, in_range, ntz
+from ledgerloom.operators.periods import complete_periods, in_range, ntz, period_step
 from ledgerloom.operators.refresh import refresh_daily, refresh_hourly, refresh_weekly
 from ledgerloom.plans.extracts import recipient_scope
 from ledgerloom.plans.orders import weekly_revenue_rows
@@ -217,6 +218,75 @@ def scheduled_report_run(spark: SparkSession, folder: str, cadence: str = "day",
             .select("book", "n_rows", dec(F.coalesce("revenue", F.lit(0))).alias("revenue"), "path"))
 
 
+def missed_periods(last_run: dt.datetime, as_of: dt.datetime, cadence: str) -> list[dt.datetime]:
+    """Starts of the periods that ended after ``last_run`` and not after ``as_of``."""
+    _, end = complete_periods(as_of, cadence)
+    step, starts = period_step(cadence), []
+    while end > last_run:
+        end -= step
+        starts.append(end)
+    return starts[::-1]
+
+
+def missed_runs_catchup(spark: SparkSession, folder: str, last_run=dt.datetime(2025, 3, 8), as_of=dt.datetime(2025, 3, 10, 6),
+                        deliveries: str | None = None) -> DataFrame:
+    """Make up for the runs that an outage prevented: one call for all cadences, however many periods were missed.
+
+    Each cadence's table is refreshed for its missed periods first.  Then
+    every due subscription gets one book per period, also if the period has
+    no rows for it, and all books are written by one job.  Files go to a
+    folder named by both times, so a rerun replaces them.  Returns the
+    manifest with one row per book.
+    """
+    root = deliveries or os.path.join(shared_root(spark), "scheduled")
+    lines, outlets = read_table(spark, folder, "receipt_lines"), read_table(spark, folder, "outlets")
+    books, rows = [], []
+    for cadence, (name, column, compute, refresh_table) in SCHEDULED_TABLES.items():
+        starts = missed_periods(last_run, as_of, cadence)
+        if not starts:
+            continue
+        table = refresh_table(spark, compute(lines), column, os.path.join(root, name), as_of, len(starts))
+        period = F.col(column).cast("timestamp_ntz")
+        due = due_recipients(spark, folder, cadence=cadence)
+        file = F.concat_ws("-", F.lit(cadence), F.date_format("period_start", "yyyyMMddHH"), "email")
+        books.append(due.select(clean_email("email").alias("email")).distinct().select(
+            F.lit(cadence).alias("cadence"), "email", F.explode(F.array(*map(ntz, starts))).alias("period_start")).withColumn("book", file))
+        scope = subscription_scope(due, outlets).withColumnRenamed("book", "email")
+        rows.append(table.where((period >= ntz(starts[0])) & (period <= ntz(starts[-1]))).select(period.alias("period_start"), "outlet_id", "revenue")
+                    .join(scope, "outlet_id").withColumn("book", file))
+    if not books:
+        return spark.createDataFrame([], "cadence string, period_start timestamp_ntz, book string, n_rows bigint, revenue decimal(18,2), path string")
+    books = reduce(DataFrame.unionByName, books)
+    rows = reduce(DataFrame.unionByName, rows).checkpoint(eager=True)
+    report = build_report([Sheet("outlets", rows, ["outlet_id"], columns=["period_start", "outlet_id", "revenue"])], book=F.col("book"), books=books.select("book"))
+    manifest = write_xlsx(report, os.path.join(root, f"catchup-{last_run:%Y%m%d%H%M}-{as_of:%Y%m%d%H%M}"))
+    files = manifest.groupBy("book").agg(F.sum("n_rows").cast("bigint").alias("n_rows"), F.min("path").alias("path"))
+    totals = rows.groupBy("book").agg(dec_sum("revenue").alias("revenue"))
+    return books.join(files, "book", "left").join(totals, "book", "left").select(
+        "cadence", "period_start", F.col("email").alias("book"), "n_rows", dec(F.coalesce("revenue", F.lit(0))).alias("revenue"), "path")
+
+
+MISSED_RUNS_CATCHUP_SQL = """
+WITH cur AS (
+  SELECT * FROM receipt_lines
+  QUALIFY row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY extracted_at DESC) = 1),
+g AS (SELECT unnest(['hour', 'day', 'week']) AS cadence),
+p AS (SELECT 'hour' AS cadence, unnest(generate_series(TIMESTAMP '2025-03-08', TIMESTAMP '2025-03-10 05:00', INTERVAL 1 HOUR)) AS period_start
+      UNION ALL SELECT 'day', unnest([TIMESTAMP '2025-03-08', TIMESTAMP '2025-03-09'])
+      UNION ALL SELECT 'week', TIMESTAMP '2025-03-03'),
+r AS (SELECT g.cadence, CAST(date_trunc(g.cadence, sold_at) AS TIMESTAMP) AS period_start, outlet_id, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue
+      FROM cur, g WHERE op_type <> 'void' GROUP BY 1, 2, 3),
+d AS (SELECT *, lower(trim(email)) AS book FROM recipients WHERE active),
+s AS (SELECT DISTINCT d.cadence, book, o.outlet_id FROM d JOIN outlets o
+        ON CASE WHEN d.outlet_id IS NOT NULL THEN d.outlet_id = o.outlet_id WHEN d.region_name IS NOT NULL THEN d.region_name = o.region_name ELSE true END)
+SELECT p.cadence, p.period_start, b.book, CAST(count(r.outlet_id) AS BIGINT) AS n_rows, CAST(coalesce(sum(r.revenue), 0) AS DECIMAL(18,2)) AS revenue
+FROM p JOIN (SELECT DISTINCT cadence, book FROM d) b USING (cadence)
+LEFT JOIN s ON s.cadence = p.cadence AND s.book = b.book
+LEFT JOIN r ON r.cadence = p.cadence AND r.period_start = p.period_start AND r.outlet_id = s.outlet_id
+GROUP BY 1, 2, 3
+"""
+
+
 def book_files(spark: SparkSession, run_dir: str) -> DataFrame:
     """Per book of a delivery folder: parts, data rows and bytes on disk.
 

@@ -11,6 +11,7 @@ from ledgerloom.functions.calendar import week_start
 from ledgerloom.functions.money import exact_double_sum, ratio
 from ledgerloom.operators.aggregate import summarize
 from ledgerloom.operators.analyze import analyze
+from ledgerloom.operators.clean import json_valid
 from ledgerloom.operators.dedupe import latest_per_key
 from ledgerloom.operators.joins import match_rows
 from ledgerloom.operators.windows import share_of_total, top_n
@@ -244,7 +245,7 @@ FROM h CROSS JOIN t LEFT JOIN a ON a.hour_start = h.hour_start
 def events_props_flat(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON ``props`` of each event read into a typed ``k`` column."""
     ev = read_table(spark, folder, "events")
-    k = F.from_json("props", "k bigint").getField("k")
+    k = F.when(json_valid("props"), F.from_json("props", "k bigint").getField("k"))
     return ev.select("event_id", "ts", "event_type", k.alias("k"))
 
 
