@@ -26,7 +26,7 @@ BETWEEN_BLANKS = ~((_CODES == 0x20) | ((_CODES >= 0x09) & (_CODES <= 0x0D)))
 _LOWER = np.where((_CODES >= 0x41) & (_CODES <= 0x5A), _CODES + 32, _CODES).astype(np.uint8)
 
 #: Texts are split into words this many bytes at a time, which bounds a task's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
