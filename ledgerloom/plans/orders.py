@@ -7,13 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import week_start
 from ledgerloom.functions.money import exact_double_sum, ratio
 from ledgerloom.operators.aggregate import summarize
 from ledgerloom.operators.analyze import analyze
 from ledgerloom.operators.clean import json_valid
 from ledgerloom.operators.dedupe import latest_per_key
 from ledgerloom.operators.joins import match_rows
+from ledgerloom.operators.periods import period_summary
 from ledgerloom.operators.windows import share_of_total, top_n
 from ledgerloom.tables import read_table
 
@@ -31,10 +31,9 @@ def orders_with_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_revenue_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and exact revenue per Monday-start week and region."""
-    j = orders_with_geography(spark, folder)
-    return (j.groupBy(week_start("o_orderdate").alias("week_start"), F.col("r_name").alias("region"))
-            .agg(F.count(F.lit(1)).alias("n_orders"),
-                 exact_double_sum("o_totalprice").alias("revenue")))
+    j = orders_with_geography(spark, folder).withColumnRenamed("r_name", "region")
+    return period_summary(j, "o_orderdate", "week", ["region"], {
+        "n_orders": F.count(F.lit(1)), "revenue": exact_double_sum("o_totalprice")}, name="week_start")
 
 
 WEEKLY_REVENUE_BY_REGION_SQL = """

@@ -13,7 +13,8 @@ from ledgerloom.functions import (
 )
 from ledgerloom.operators import (
     DuplicateKeyError, clean_columns, fill_periods, flatten_json, latest_per_key, lookup,
-    add_calendar, match_rows, number_rows, period_change, report_diff, run_sql, slice_period, subtotals, top_n,
+    add_calendar, match_rows, number_rows, period_change, period_summary, report_diff, run_sql, slice_period, subtotals,
+    top_n,
 )
 from ledgerloom.sources import append_extracts
 
@@ -311,3 +312,17 @@ def test_csv_keeps_blanks(spark, tmp_path):
     df = spark.createDataFrame([(" cash",), ("Card ",)], "payment string")
     write_text_extract(df, f"{tmp_path}/x", "csv")
     assert sorted(r[0] for r in extract(spark, f"{tmp_path}/x", "csv", "payment string").collect()) == [" cash", "Card "]
+
+
+def test_period_summary_by_hour_day_and_week(spark):
+    """Half-hourly rows over ten days from a Wednesday, counted by plain dates."""
+    begin = dt.datetime(2025, 1, 1)
+    times = [begin + dt.timedelta(minutes=30 * i) for i in range(480)]
+    df = spark.createDataFrame([(t, i % 2, i) for i, t in enumerate(times)], "ts timestamp_ntz, k int, v int")
+    floors = {"hour": lambda t: t.replace(minute=0), "day": lambda t: t.date(), "week": lambda t: t.date() - dt.timedelta(days=t.weekday())}
+    for grain, floor in floors.items():
+        want = {}
+        for i, t in enumerate(times):
+            want[floor(t), i % 2] = want.get((floor(t), i % 2), 0) + i
+        got = period_summary(df, "ts", grain, ["k"], {"total": F.sum("v")})
+        assert {(r["period_start"], r["k"]): r["total"] for r in got.collect()} == want

@@ -2,9 +2,13 @@
 reach the Parquet scan, only needed columns are read, and per-key limits
 run partially before the shuffle."""
 
+import datetime as dt
+
 from ledgerloom.plans import order_reports as R
 from ledgerloom.plans import orders as O
+from ledgerloom.plans import refresh_jobs as R2
 from ledgerloom.plans import sales as S
+from ledgerloom.tables import read_table
 
 
 def plan(df) -> str:
@@ -17,6 +21,15 @@ def test_period_slice_filter_reaches_scan(spark, sf001):
     assert "ts#" in scan and ">= 2024-01-08" in scan and "< 2024-01-15" in scan
 
 
+def test_refresh_filters_both_scans(spark, sf001):
+    lines = read_table(spark, sf001, "receipt_lines")
+    p = plan(R2.counted_lines_between(lines, dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 10)))
+    scans = [line for line in p.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(" in s for s in scans), scans
+    nothing = R2.counted_lines_between(lines, dt.datetime(1999, 1, 1), dt.datetime(1999, 1, 2))
+    assert nothing.isEmpty()
+
+
 def test_projection_prunes_scan_columns(spark, sf001):
     p = plan(R.returned_line_net_prices(spark, sf001))
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
