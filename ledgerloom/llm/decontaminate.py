@@ -41,13 +41,17 @@ _FOUND = "leak_spans array<struct<start:bigint,end:bigint>>, leaked_items array<
 class TestSet:
     """A part of the test set: its vocabulary and its distinct windows.
 
-    ``suffixes`` holds, for each distinct window, the position in ``words``
-    where it starts; ``owners`` the items in which it occurs.
+    ``places`` holds the positions in ``words`` where windows start, in the
+    order of the suffixes there, so equal windows stand together.
+    ``borders`` tells where each distinct window's places begin, and the end;
+    ``suffixes`` holds its first place, ``owners`` the items in which it occurs.
     """
 
     vocabulary: pa.Array
     words: np.ndarray
     ends: np.ndarray       # for each word, where its item ends
+    places: np.ndarray
+    borders: np.ndarray
     suffixes: np.ndarray
     sizes: np.ndarray      # words in the window at each suffix
     owners: list[np.ndarray]
@@ -66,13 +70,21 @@ def index_test_set(items: list[str], texts: pa.Array, window: int) -> TestSet:
     short = np.repeat(split.counts < window, split.counts)
     sizes = np.where(short, np.repeat(split.counts, split.counts), window)
     starts = np.flatnonzero(np.arange(len(words)) + sizes <= ends)
+    # Suffixes end with their item: a separator follows each.
+    slots = np.arange(len(words)) + owner
+    spaced = np.full(len(words) + len(items), -1, np.int32)
+    spaced[slots] = words
+    rank = np.empty(len(spaced), np.int64)
+    rank[suffix_array(spaced)] = np.arange(len(spaced))
+    starts = starts[np.argsort(rank[slots[starts]])]
     windows: dict[bytes, list[int]] = {}
     for at in starts.tolist():
         windows.setdefault(words[at:at + sizes[at]].tobytes(), []).append(at)
-    suffixes = np.array([places[0] for places in windows.values()], np.int64)
+    borders = np.cumsum([0, *map(len, windows.values())])
+    suffixes = starts[borders[:-1]]
     shortest = np.full(len(coded.dictionary) + 1, np.iinfo(np.int32).max, np.int64)
     np.minimum.at(shortest, words[suffixes], sizes[suffixes])
-    return TestSet(coded.dictionary, words, ends, suffixes, sizes[suffixes],
+    return TestSet(coded.dictionary, words, ends, starts, borders, suffixes, sizes[suffixes],
                    [np.unique(owner[places]) for places in windows.values()], items, shortest)
 
 
@@ -132,16 +144,34 @@ def find_windows(shard: np.ndarray, order: np.ndarray, test: TestSet) -> tuple[n
     return bounds[0], bounds[1]
 
 
+def _narrow(test: TestSet, low: np.ndarray, high: np.ndarray, length: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The first of the test places ``low`` to ``high`` that goes on, after ``length`` words, with ``word`` or a later one."""
+    low, high = low.copy(), high.copy()
+    while (open_ := np.flatnonzero(low < high)).size:
+        middle = (low[open_] + high[open_]) // 2
+        start = test.places[middle]
+        at = start + length[open_]
+        goes_on = np.where(at < test.ends[start], test.words[np.minimum(at, len(test.words) - 1)], -1)
+        before = goes_on < word[open_]
+        low[open_[before]] = middle[before] + 1
+        high[open_[~before]] = middle[~before]
+    return low
+
+
 def _longest(shard: np.ndarray, test: TestSet, place: np.ndarray, window: np.ndarray) -> np.ndarray:
-    """Words over which each located match goes on, beyond its window, to the end of the item."""
+    """Words over which each located match goes on, beyond its window, in the item that follows it furthest."""
     length = test.sizes[window].copy()
-    suffix = test.suffixes[window]
+    low, high = test.borders[window], test.borders[window + 1]
     open_ = np.arange(len(place))
     while len(open_):
-        ours, theirs = place[open_] + length[open_], suffix[open_] + length[open_]
-        fits = (ours < len(shard)) & (theirs < test.ends[suffix[open_]])
-        open_, ours, theirs = open_[fits], ours[fits], theirs[fits]
-        open_ = open_[shard[ours] == test.words[theirs]]
+        at = place[open_] + length[open_]
+        word = np.where(at < len(shard), shard[np.minimum(at, len(shard) - 1)], -1)
+        open_, word = open_[word >= 0], word[word >= 0]
+        known = low[open_], high[open_], length[open_]
+        first, last = _narrow(test, *known, word), _narrow(test, *known, word + 1)
+        fits = first < last
+        open_ = open_[fits]
+        low[open_], high[open_] = first[fits], last[fits]
         length[open_] += 1
     return length
 

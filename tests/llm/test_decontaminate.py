@@ -65,3 +65,24 @@ def test_longest_match_goes_past_the_window(spark):
     tests = spark.createDataFrame([("q", passage)], "item_id string, text string")
     row = mark_leaks(docs, tests).first()
     assert row["longest_match"] == 39 and [tuple(s) for s in row["leak_spans"]] == [(2, 41)]
+
+
+def test_longest_match_over_all_places_of_a_window(spark):
+    """Few different words, so windows occur in many items that then go on differently."""
+    draw = random.Random(5)
+    tests = [(f"q{i}", " ".join(draw.choices("abc", k=draw.randint(0, 30)))) for i in range(12)]
+    docs = [(i, " ".join(draw.choices("abcd", [5, 5, 5, 1], k=draw.randint(0, 60)))) for i in range(60)]
+    docs += [(60, "d " + tests[0][1] + " d"), (61, None)]
+
+    def longest(text, window=4):
+        doc, best = f" {text or ''} ", 0
+        for item in (t.split() for _, t in tests):
+            for i in range(len(item)):
+                for j in range(i + 1, len(item) + 1):
+                    if j - i >= min(window, len(item)) and f" {' '.join(item[i:j])} " in doc:
+                        best = max(best, j - i)
+        return best
+
+    found = mark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                       spark.createDataFrame(tests, "item_id string, text string"), window=4)
+    assert {r["doc_id"]: r["longest_match"] for r in found.collect()} == {i: longest(t) for i, t in docs}
