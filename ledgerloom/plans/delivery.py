@@ -25,9 +25,8 @@ from ledgerloom.plans.sales import counted, daily_outlet_rows
 from ledgerloom.plans.targets import plan_fact
 from ledgerloom.session import shared_root, work_dir
 from ledgerloom.sinks.report import (
-    MANIFEST_SCHEMA, Sheet, build_report, deliver, read_delivered, write_xlsx,
+    MANIFEST, MANIFEST_SCHEMA, Sheet, build_report, deliver, read_delivered, write_xlsx,
 )
-from ledgerloom.sinks.workbook_source import MANIFEST
 from ledgerloom.tables import read_table
 
 # Sheet name used for rows of outlets without a region (the online shop).

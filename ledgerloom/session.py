@@ -76,7 +76,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """``checkpoint_folder`` as a plain path, for files that a mounted folder holds."""
+    """``checkpoint_folder``, as a plain path if it is on a mounted disk."""
     return strip_scheme(checkpoint_folder(spark))
 
 
@@ -87,7 +87,8 @@ def strip_scheme(path: str) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared root."""
     path = os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(jpath)
     return path
 
 

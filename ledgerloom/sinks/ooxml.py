@@ -14,6 +14,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from typing import IO
 from xml.etree.ElementTree import iterparse
 from xml.sax.saxutils import escape
 
@@ -194,7 +195,7 @@ SHEET_TAIL = "</sheetData></worksheet>"
 class WorkbookWriter:
     """Stream sheets into one ``.xlsx`` file; sheets are written one after another."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str | IO[bytes]) -> None:
         self.path = path
         self.zip = zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, allowZip64=True)
         self.styles = StyleTable()
@@ -310,7 +311,7 @@ def _resolve(base: str, target: str) -> str:
 class WorkbookReader:
     """Cells of a workbook's sheets, streamed row by row."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str | IO[bytes]) -> None:
         self.path = path
         self.zip = zipfile.ZipFile(path)
         names = set(self.zip.namelist())

@@ -13,7 +13,6 @@ and split into parts of at most ``max_rows`` rows, the sheet limit.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -24,15 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.windows import number_rows
-from ledgerloom.session import work_dir
+from ledgerloom.session import ship_package, work_dir
 from ledgerloom.sinks.ooxml import MAX_COLS, MAX_ROWS
 from ledgerloom.sinks.render import render_cells
-from ledgerloom.sinks.workbook_source import FORMAT_NAME, MANIFEST, register
+from ledgerloom.sinks.workbook_files import BOOK_FILES, ENTRIES, SheetRows, assemble_books
+from ledgerloom.storage import delete_folder, files_below, join, replace_file
 
 MAX_DATA_ROWS = MAX_ROWS - 1
 CELL = "struct<kind:string,value:string,format:string>"
 REPORT_SCHEMA = (f"book string, part int, sheet_no int, sheet string, row_no bigint, "
                  f"cells array<{CELL}>")
+MANIFEST = "manifest.jsonl"
 MANIFEST_SCHEMA = "book string, part int, n_rows bigint, path string"
 
 
@@ -159,13 +160,17 @@ def write_xlsx(report: DataFrame, path: str, partitions: int | None = None) -> D
 
     Rows are spread over all tasks and their cells rendered to sheet XML by
     Spark expressions; rows are then hash-partitioned by (book, part) so
-    each file has one writer, and sorted by sheet and row inside each
-    partition.  Returns the
-    manifest: one row per file with its data-row count and path.
+    each file is made by one task, and sorted by sheet and row inside each
+    partition.  A task holds one compressed workbook at a time.
+
+    Spark writes the files, so ``path`` may be on any store it reaches.  They
+    go to a folder of this run first and are moved into place once all are
+    there; a rerun for the same books replaces their files.  Returns the
+    manifest, which is written last: one row per file with its data-row
+    count and path.
     """
     spark = report.sparkSession
-    register(spark)
-    os.makedirs(path, exist_ok=True)
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows numbered per sheet arrive one sheet to a task; spread them over
     # all tasks so that rendering, the bulk of the work, runs in parallel.
@@ -173,9 +178,25 @@ def write_xlsx(report: DataFrame, path: str, partitions: int | None = None) -> D
                                             render_cells(F.col("cells")).alias("xml"))
     placed = (rendered.repartition(n, "book", "part")
               .sortWithinPartitions("book", "part", "sheet_no", "row_no"))
-    (placed.write.format(FORMAT_NAME).mode("append").option("job_id", uuid.uuid4().hex[:12])
-     .save(path))
-    return spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(path, MANIFEST))
+    staging = join(path, f"_staging-{uuid.uuid4().hex[:12]}")
+    try:
+        # The text format writes the bytes of a string as they are.
+        (placed.mapInArrow(assemble_books, BOOK_FILES).select("file", F.col("content").cast("string"))
+         .write.partitionBy("file").option("compression", "none").text(join(staging, "files")))
+        staged = {f.split("/")[-2].removeprefix("file="): f for f in files_below(spark, join(staging, "files")) if "/file=" in f}
+        if staged.pop(ENTRIES, None):
+            entries = spark.read.schema(MANIFEST_SCHEMA).json(join(staging, "files", f"file={ENTRIES}"))
+        else:
+            entries = spark.createDataFrame([], MANIFEST_SCHEMA)
+        (entries.withColumn("path", F.concat(F.lit(join(path, "")), "path")).repartition(1).sortWithinPartitions("book", "part")
+         .write.option("compression", "none").json(join(staging, "manifest")))
+        for name, file in staged.items():
+            replace_file(spark, file, join(path, name))
+        manifest, = (f for f in files_below(spark, join(staging, "manifest")) if f.endswith(".json"))
+        replace_file(spark, manifest, join(path, MANIFEST))
+    finally:
+        delete_folder(spark, staging)
+    return spark.read.schema(MANIFEST_SCHEMA).json(join(path, MANIFEST))
 
 
 def deliver(spark: SparkSession, sheets: Sequence[Sheet], name: str, path: str | None = None,
@@ -195,22 +216,20 @@ def burst_xlsx(sheets: Sequence[Sheet], by: str, path: str, books: DataFrame | N
 def read_delivered(manifest: DataFrame, schema: str | T.StructType, sheet: str | None = None) -> DataFrame:
     """Rows of every workbook that a delivery's manifest lists, all parts included."""
     paths = [r.path for r in manifest.select("path").distinct().collect()]
-    return reduce(DataFrame.unionByName, [read_xlsx(manifest.sparkSession, p, schema, sheet) for p in paths])
+    return read_xlsx(manifest.sparkSession, paths, schema, sheet)
 
 
-def read_xlsx(spark: SparkSession, path: str, schema: str | T.StructType, sheet: str | None = None,
+def read_xlsx(spark: SparkSession, path: str | list[str], schema: str | T.StructType, sheet: str | None = None,
               header: bool = True, file_name_column: str | None = None) -> DataFrame:
-    """Read a workbook, or every workbook of a folder, with a declared schema.
+    """Read workbooks (``*.xlsx``) with a declared schema: files, or all those of a folder.
 
-    Each file is read by its own task.  ``file_name_column`` names a string
+    Spark reads the files, so they may be on any store it reaches; a task
+    holds one workbook at a time.  ``file_name_column`` names a string
     column of ``schema`` that receives the file name.  A workbook lacking
     ``sheet`` fails the read with an error naming the file.
     """
-    register(spark)
-    r = (spark.read.format(FORMAT_NAME).schema(schema)
-         .option("header", str(header).lower()))
-    if sheet:
-        r = r.option("sheet", sheet)
-    if file_name_column:
-        r = r.option("fileNameColumn", file_name_column)
-    return r.load(path)
+    ship_package(spark)
+    empty = spark.createDataFrame([], schema)
+    rows = SheetRows(empty.schema, empty.toArrow().schema, sheet, header, file_name_column)
+    books = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return books.select("path", "content").mapInArrow(rows, empty.schema)

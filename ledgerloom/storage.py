@@ -35,6 +35,36 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
+def files_below(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files under ``folder``, at any depth."""
+    fs, jpath = _file_system(spark, folder)
+    found, paths = fs.listFiles(jpath, True), []
+    while found.hasNext():
+        paths.append(found.next().getPath().toString())
+    return paths
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` on the same store, in place of a file of that name."""
+    fs, old = _file_system(spark, source)
+    new = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.getScheme() == "file":
+        # Without its checksum file, which would forbid later edits by other programs.
+        if not fs.getRawFileSystem().rename(old, new):
+            raise OSError(f"cannot move {source} to {target}")
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(old, new, options)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made in the same run."""
+    fs, jpath = _file_system(spark, folder)
+    fs.delete(jpath, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, with its folders."""
     fs, jpath = _file_system(spark, path)
@@ -69,5 +99,4 @@ class Scratch:
         return stored
 
     def drop(self, stored: DataFrame) -> None:
-        fs, jpath = _file_system(self.spark, self.paths.pop(id(stored)))
-        fs.delete(jpath, True)
+        delete_folder(self.spark, self.paths.pop(id(stored)))

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.sinks import Sheet, build_report, read_xlsx, write_xlsx
+from ledgerloom.sinks import Sheet, build_report, read_delivered, read_xlsx, write_xlsx
 from ledgerloom.sinks.ooxml import WorkbookError
 
 SCHEMA = ("id bigint, text string, amount decimal(20,2), ratio double, flag boolean, "
@@ -70,6 +70,45 @@ def test_parts_split_at_max_rows_and_empty_books(spark, out_dir):
     assert sorted(r.row_id for r in got) == [1, 1, 2, 3, 4, 5]
 
 
+@pytest.fixture
+def mounted_store(spark, out_dir):
+    """A store that only Spark's file systems can open, and the folder behind it."""
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.reports.link./books", f"file://{out_dir}")
+    return "viewfs://reports/books"
+
+
+def test_delivery_to_a_store_that_python_cannot_open(spark, mounted_store, out_dir):
+    path = f"{mounted_store}/daily"
+    df = spark.createDataFrame(odd_rows(), SCHEMA)
+    for rows in (df.limit(2), df):  # the second run replaces the first one's file
+        manifest = write_xlsx(build_report([Sheet("data", rows, ["id"])], book="Отчёт, день"), path)
+    entry, = manifest.collect()
+    assert (entry.book, entry.part, entry.n_rows) == ("Отчёт, день", 1, 7) and entry.path.startswith(path)
+    assert sorted(read_delivered(manifest, SCHEMA, "data").collect()) == sorted(df.collect())
+    assert sorted(f for f in os.listdir(f"{out_dir}/daily") if not f.endswith(".crc")) == sorted([os.path.basename(entry.path), "manifest.jsonl"])
+
+
+def test_files_hold_nothing_but_the_workbook(spark, out_dir):
+    df = spark.createDataFrame([(i, "x" * i) for i in range(300)], "id bigint, t string")
+    entry, = write_xlsx(build_report([Sheet("s", df, ["id"])], book="b"), out_dir).collect()
+    with zipfile.ZipFile(entry.path) as z:
+        assert z.testzip() is None and z.comment == b"\n"
+    assert sorted(os.listdir(out_dir)) == sorted([os.path.basename(entry.path), "manifest.jsonl"])
+
+
+def test_report_without_books_has_an_empty_manifest(spark, out_dir):
+    df = spark.createDataFrame([], "book string, id bigint")
+    assert write_xlsx(build_report([Sheet("s", df, ["id"])], book=F.col("book")), out_dir).collect() == []
+
+
+def test_reads_names_with_blanks_and_columns_by_position(spark, out_dir):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, t string")
+    entry, = write_xlsx(build_report([Sheet("s", df, ["id"])], book="b"), out_dir).collect()
+    os.rename(entry.path, os.path.join(out_dir, "Отчёт за день 1%.xlsx"))
+    got = read_xlsx(spark, out_dir, "a string, b string, file string", header=False, file_name_column="file").collect()
+    assert [tuple(r) for r in got] == [(a, b, "Отчёт за день 1%.xlsx") for a, b in (("id", "t"), ("1", "a"), ("2", None))]
+
+
 def test_missing_sheet_names_the_file(spark, out_dir):
     df = spark.createDataFrame([(1,)], "x bigint")
     write_xlsx(build_report([Sheet("s", df, ["x"])], book="one"), out_dir).collect()
