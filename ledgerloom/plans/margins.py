@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import month_start, wall_to_instant
+from ledgerloom.functions.calendar import month_start, wall_to_instant, week_start
 from ledgerloom.functions.money import dec, dec_sum, ratio
 from ledgerloom.operators.dedupe import counted_lines
 from ledgerloom.operators.history import lookup_as_of
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.sales import LINES_CTE, counted, lines
 from ledgerloom.session import work_dir
-from ledgerloom.sinks.report import Sheet, deliver
+from ledgerloom.sinks.report import Sheet, burst_xlsx, deliver
 from ledgerloom.tables import read_table
 
 
@@ -65,6 +65,40 @@ def gross_margin_report(spark: SparkSession, folder: str, path: str | None = Non
     return rows
 
 
+def supplier_sellout_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and selling outlets per week, product and the supplier that delivered it at the time."""
+    daily = counted(spark, folder).groupBy("outlet_id", "product_id", F.to_date("sold_at").alias("day")).agg(
+        F.sum("qty").cast("decimal(18,3)").alias("qty"))
+    prices = read_table(spark, folder, "purchase_prices")
+    daily = lookup_as_of(daily, prices, "product_id", "day", "valid_from", ["supplier_name"], corrected=["entered_at"])
+    weekly = daily.groupBy("supplier_name", week_start("day").alias("week_start"), "product_id").agg(
+        F.sum("qty").cast("decimal(18,3)").alias("qty"), F.count_distinct("outlet_id").alias("n_outlets"))
+    weekly = lookup(weekly, read_table(spark, folder, "products"), "product_id", ["sku"], table="products")
+    return weekly.select("supplier_name", "week_start", "product_id", "sku", "qty", "n_outlets")
+
+
+SUPPLIER_SELLOUT_SQL = LINES_CTE + """
+, prices AS (SELECT * FROM purchase_prices
+             QUALIFY row_number() OVER (PARTITION BY product_id, valid_from ORDER BY entered_at DESC) = 1),
+l AS (SELECT c.*, CAST(sold_at AS DATE) AS day FROM counted c),
+j AS (SELECT l.*, supplier_name FROM l ASOF LEFT JOIN prices p ON l.product_id = p.product_id AND l.day >= p.valid_from)
+SELECT supplier_name, CAST(date_trunc('week', day) AS DATE) AS week_start, j.product_id, any_value(sku) AS sku,
+       CAST(sum(qty) AS DECIMAL(18,3)) AS qty, CAST(count(DISTINCT outlet_id) AS BIGINT) AS n_outlets
+FROM j LEFT JOIN products p ON p.product_id = j.product_id GROUP BY 1, 2, 3
+"""
+
+
+def supplier_sellout_reports(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Weekly sell-out rows, delivered as one workbook per supplier.
+
+    Sales without a known supplier are returned but go into no workbook.
+    """
+    rows = supplier_sellout_rows(spark, folder).checkpoint(eager=True)
+    burst_xlsx([Sheet("sell-out", rows.where(F.col("supplier_name").isNotNull()), ["week_start", "product_id"])], by="supplier_name",
+               path=path or work_dir(spark, "supplier_sellout_reports"))
+    return rows
+
+
 def revenue_by_segment_at_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, lines and buyers per month and the segment that each buyer had when buying.
 

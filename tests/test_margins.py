@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (M.gross_margin_rows, M.GROSS_MARGIN_SQL),
+    (M.supplier_sellout_rows, M.SUPPLIER_SELLOUT_SQL),
     (M.revenue_by_segment_at_sale, M.REVENUE_BY_SEGMENT_AT_SALE_SQL),
     (M.revenue_restatement_daily, M.REVENUE_RESTATEMENT_DAILY_SQL),
 ]
@@ -31,6 +32,18 @@ def test_gross_margin_is_delivered(spark, odd):
     assert len(book) == 1 and back.exceptAll(rows).count() == 0 and back.count() == rows.count()
 
 
+def test_each_supplier_gets_a_workbook_of_its_own_rows(spark, odd):
+    out = tempfile.mkdtemp()
+    rows = M.supplier_sellout_reports(spark, odd, out)
+    files = sorted(os.listdir(out))
+    M.supplier_sellout_reports(spark, odd, out)
+    named = rows.where("supplier_name IS NOT NULL")
+    assert sorted(os.listdir(out)) == files and len(files) == named.select("supplier_name").distinct().count() + 1
+    back = read_xlsx(spark, out, "file string, " + ", ".join(f"{n} {t}" for n, t in rows.dtypes), "sell-out", file_name_column="file")
+    assert back.select("file", "supplier_name").distinct().count() == len(files) - 1
+    assert back.drop("file").exceptAll(named).count() == 0 and back.count() == named.count()
+
+
 def test_lookup_takes_corrections_gaps_and_missing_keys(spark):
     day = lambda n: dt.date(2025, 1, n)
     prices = [(1, day(5), 1, "a"), (1, day(5), 2, "b"), (1, day(9), 1, "c"), (2, day(3), 1, "d"), (None, day(1), 1, "e")]
