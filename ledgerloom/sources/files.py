@@ -24,7 +24,9 @@ def extract(spark: SparkSession, path: str, format: str, schema: str | StructTyp
 
     Text formats must be given a schema: inferring one reads the data an
     extra time and can change types from one extract to the next.  CSV is
-    read with a header row; malformed rows fail the read.
+    read with a header row; malformed rows fail the read.  Large text files
+    are split over tasks.  If texts in a CSV file hold line breaks, pass
+    ``multiLine=True``, which reads each file in one task.
     """
     if format in ("csv", "json") and schema is None:
         raise ValueError(f"{format} extracts need a declared schema")
@@ -34,7 +36,7 @@ def extract(spark: SparkSession, path: str, format: str, schema: str | StructTyp
     if format in ("csv", "json"):
         reader = reader.options(**TEXT_OPTIONS).option("mode", "FAILFAST")
     if format == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true")
+        reader = reader.option("header", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)

@@ -314,6 +314,22 @@ def test_csv_keeps_blanks(spark, tmp_path):
     assert sorted(r[0] for r in extract(spark, f"{tmp_path}/x", "csv", "payment string").collect()) == [" cash", "Card "]
 
 
+def test_plain_csv_files_are_split_and_line_breaks_are_asked_for(spark, tmp_path):
+    from ledgerloom.sources.files import write_text_extract
+    schema = "id bigint, note string"
+    write_text_extract(spark.range(200_000).selectExpr("id", "concat('note ', id) AS note").coalesce(1), f"{tmp_path}/plain", "csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        plain = extract(spark, f"{tmp_path}/plain", "csv", schema)
+        assert plain.rdd.getNumPartitions() > 1 and plain.distinct().count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    write_text_extract(spark.createDataFrame([(1, "two\nlines")], schema), f"{tmp_path}/broken", "csv")
+    assert extract(spark, f"{tmp_path}/broken", "csv", schema, multiLine=True).first().note == "two\nlines"
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        extract(spark, f"{tmp_path}/broken", "csv", schema).collect()
+
+
 def test_period_summary_by_hour_day_and_week(spark):
     """Half-hourly rows over ten days from a Wednesday, counted by plain dates."""
     begin = dt.datetime(2025, 1, 1)
