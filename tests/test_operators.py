@@ -342,3 +342,15 @@ def test_period_summary_by_hour_day_and_week(spark):
             want[floor(t), i % 2] = want.get((floor(t), i % 2), 0) + i
         got = period_summary(df, "ts", grain, ["k"], {"total": F.sum("v")})
         assert {(r["period_start"], r["k"]): r["total"] for r in got.collect()} == want
+
+
+def test_compressed_extracts_are_small_and_read_back(spark, tmp_path):
+    from ledgerloom.sources.files import extract, write_text_extract
+
+    rows = spark.range(20_000).selectExpr("id", "'card' AS payment", "CAST(NULL AS STRING) AS promo_code")
+    size = {}
+    for kind in (None, "gzip"):
+        write_text_extract(rows, f"{tmp_path}/{kind}", "json", kind)
+        size[kind] = sum(f.stat().st_size for f in (tmp_path / str(kind)).glob("part-*"))
+        assert extract(spark, f"{tmp_path}/{kind}", "json", rows.schema).exceptAll(rows).isEmpty()
+    assert size["gzip"] * 4 < size[None]
