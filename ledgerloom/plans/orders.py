@@ -99,20 +99,17 @@ FROM n
 def longest_gap_step(pdf: pd.DataFrame) -> pd.DataFrame:
     """An analyst's per-key step: count of days and the longest gap between them.
 
-    Receives one key's distinct days (``key``, ``day``) and returns one row.
+    Receives the distinct days of whole keys (``key``, and ``day`` as a day
+    number) and returns one row for each key.
     """
-    days = pd.to_datetime(pdf["day"]).sort_values().drop_duplicates()
-    gaps = days.diff().dt.days.dropna()
-    return pd.DataFrame({
-        "key": [pdf["key"].iloc[0]],
-        "n_days": [len(days)],
-        "first_day": [days.iloc[0].date()],
-        "last_day": [days.iloc[-1].date()],
-        "longest_gap_days": [int(gaps.max()) if len(gaps) else None],
-    })
+    days = pdf.sort_values(["key", "day"])
+    days["gap"] = days.groupby("key")["day"].diff()
+    out = days.groupby("key", as_index=False).agg(
+        n_days=("day", "size"), first_day=("day", "min"), last_day=("day", "max"), longest_gap_days=("gap", "max"))
+    return out.astype({"longest_gap_days": "Int32"})
 
 
-LONGEST_GAP_SCHEMA = ("key long, n_days long, first_day date, last_day date, "
+LONGEST_GAP_SCHEMA = ("key long, n_days long, first_day int, last_day int, "
                       "longest_gap_days int")
 
 
@@ -121,10 +118,11 @@ def longest_gaps(day_rows: DataFrame) -> DataFrame:
 
     Days are made distinct with a partial aggregate before the Python step,
     so a key's group is bounded by the number of calendar days, however many
-    rows the key has.
+    rows the key has.  The step takes many keys at a time.
     """
-    distinct_days = day_rows.select("key", "day").distinct()
-    return analyze(distinct_days, longest_gap_step, by=["key"], schema=LONGEST_GAP_SCHEMA)
+    distinct_days = day_rows.select("key", F.unix_date("day").alias("day")).distinct()
+    gaps = analyze(distinct_days, longest_gap_step, by=["key"], schema=LONGEST_GAP_SCHEMA, together=True)
+    return gaps.withColumns({c: F.date_from_unix_date(c) for c in ("first_day", "last_day")})
 
 
 def customer_order_gap(spark: SparkSession, folder: str) -> DataFrame:
