@@ -27,3 +27,12 @@ def test_json_must_be_strict(spark):
     texts = {'{"a": 1}': True, "{'a': 1}": False, '{"a": "x\ny"}': False, '{"k": 5} junk': False, "null": True, "": False, "[1": False}
     frame = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_valid("t"))
     assert dict(map(tuple, frame.collect())) == texts
+
+
+def test_dashboard_uses_more_tasks_for_more_lines(spark, sf001, monkeypatch):
+    from ledgerloom.plans import overview
+
+    monkeypatch.setattr(overview, "LINES_PER_TASK", 100)
+    tasks = spark.read.parquet(f"{sf001}/receipt_lines.parquet").count() // 100 + 1
+    plan = overview.dashboard_totals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [receipt_id" in plan and f", {tasks}" in plan
