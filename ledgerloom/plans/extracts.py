@@ -83,9 +83,10 @@ def column_quality_profile(spark: SparkSession, folder: str,
     """Rows, nulls, blank texts and distinct values of every column of the extracts.
 
     Each table is turned into long form (column name, value as text, is
-    text, is blank) and aggregated per (column, value) with a map-side
-    combine before counting per column, so a column with a few hot values
-    costs a few rows per executor.
+    text) and aggregated per (column, value) with a map-side combine before
+    counting per column, so a column with a few hot values costs a few rows
+    per executor.  Every column is read by tasks of its own, which hold the
+    values of that column only.
     """
     parts = []
     for t in tables or PROFILED_TABLES:
@@ -93,11 +94,9 @@ def column_quality_profile(spark: SparkSession, folder: str,
         cols = df.columns
         text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
         n_rows = df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(t))
-        cells = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                     F.lit(c in text).alias("is_text"))
-            for c in cols])).alias("cell")
-        long = df.select(cells).select("cell.*")
+        long = reduce(DataFrame.union, [
+            df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(c in text).alias("is_text"))
+            for c in cols])
         per_value = long.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
         blank = F.col("is_text") & F.col("value").isNotNull() & F.col("value").rlike("^\\s*$")
         per_col = per_value.groupBy("column_name").agg(

@@ -47,3 +47,10 @@ def test_counted_lines_dedupe_limits_per_key_before_shuffle(spark, sf001):
     p = plan(S.outlet_day_summary(spark, sf001))
     partial = [line for line in p.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
     assert partial and "receipt_id" in partial[0]
+
+
+def test_quality_profile_reads_each_column_by_itself(spark, sf001):
+    from ledgerloom.plans.extracts import column_quality_profile
+
+    plan = column_quality_profile(spark, sf001, ["buyers"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Relation [buyer_id") >= 12
