@@ -42,8 +42,10 @@ SAMPLE_PER_CENTRE = 32
 #: Members of a shard that one task holds from each of two blocks.
 BLOCK_MEMBERS = 600
 
-#: Members of the centres that one task compares with vectors across their borders, most rows of either side, and cosines at once.
+#: Members of the centres that one task compares with vectors across their borders, while that gives few packs of centres,
+#: most rows of either side, and cosines at once.
 PACK_MEMBERS = 16384
+FEW_PACKS = 16
 SIDE_MEMBERS = 100_000
 TILE = 4_000_000
 
@@ -191,8 +193,42 @@ def centres_in_reach(units: np.ndarray, centres: np.ndarray, threshold: float) -
     return nearest, near.max(axis=1, keepdims=True) - near <= reach * apart[nearest] + 1e-7
 
 
-def _send_across(centres: np.ndarray, threshold: float, packs: int, slices: int):
-    """Send every class to the task of its nearest centre, and as a visitor to those whose members may be linked to it."""
+def _count_nearest(centres: np.ndarray):
+    """How many classes of each batch are nearest to each centre."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                units = _stack(batch.column("embedding"))
+                width = max(units.shape[1], centres.shape[1])
+                pad = lambda m: np.pad(m, ((0, 0), (0, width - m.shape[1])))
+                centre, members = np.unique((pad(units) @ pad(centres).T).argmax(axis=1), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"centre": pa.array(centre), "members": pa.array(members)})
+    return count
+
+
+def pack_centres(members: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pack of each centre, and into how many slices of about ``most`` members each pack is cut.
+
+    Neighbouring centres share a pack until it is full; one with more members than that has a pack to itself.
+    """
+    pack, sizes = np.zeros(len(members), np.int64), [0]
+    for centre, own in enumerate(members.tolist()):
+        if sizes[-1] and sizes[-1] + own > most:
+            sizes.append(0)
+        pack[centre] = len(sizes) - 1
+        sizes[-1] += own
+    return pack, np.maximum(-(-np.array(sizes) // most), 1)
+
+
+def _send_across(centres: np.ndarray, threshold: float, pack_of: np.ndarray, home_slices: np.ndarray, guest_slices: int):
+    """Send every class to the tasks of its nearest centre, and as a visitor to those whose members may be linked to it.
+
+    The members of a pack meet each slice of the visitors, so a class is sent
+    once for each slice of visitors and once for each slice of members that
+    it may be linked to.
+    """
+    first_task = np.cumsum(home_slices) - home_slices
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -205,17 +241,17 @@ def _send_across(centres: np.ndarray, threshold: float, packs: int, slices: int)
             bits = np.packbits(goes, axis=1)
             np.put_along_axis(goes, two, False, axis=1)  # their shards are searched already
             goes[np.arange(len(goes)), nearest] = False
-            own = batch.column("member").to_numpy() % slices
+            member = batch.column("member").to_numpy()
             sent = pa.RecordBatch.from_pydict({
                 "nearest": pa.array(nearest), "two": pa.array(two.tolist(), pa.list_(pa.int64())),
                 "reach": pa.array([row.tobytes() for row in bits], pa.binary()), "member": batch.column("member"),
                 "weight": batch.column("weight"), "embedding": batch.column("embedding")})
-            for pack in range(packs):
-                for visitor, some in ((False, nearest % packs == pack), (True, goes[:, pack::packs].any(axis=1))):
+            for pack, slices in enumerate(home_slices.tolist()):
+                for visitor, some in ((False, pack_of[nearest] == pack), (True, goes[:, pack_of == pack].any(axis=1))):
                     at = np.flatnonzero(some)
-                    for other in range(slices if len(at) else 0):
-                        low, high = (other, own[at]) if visitor else (own[at], other)
-                        task = (pack * slices + low) * slices + high
+                    for other in range((slices if visitor else guest_slices) if len(at) else 0):
+                        home, guest = (other, member[at] % guest_slices) if visitor else (member[at] % slices, other)
+                        task = (first_task[pack] + home) * guest_slices + guest
                         rows = sent.take(pa.array(at))
                         yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(np.full(len(at), visitor)), *rows.columns], ["task", "visitor", *sent.schema.names])
     return send
@@ -277,7 +313,8 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     spark = vectors.sparkSession
     scratch = Scratch(spark, "vectors")
     usable = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(embedding, x -> x <> 0)")
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"))
+    kind = "array<float>" if vectors.select(embedding).schema[0].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast(kind).alias("embedding"))
     rows = rows.withColumn("member", F.when(usable, F.xxhash64("embedding")))
     classes = scratch.store(rows.where("member is not null").groupBy("member").agg(
         F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("weight"), F.first("embedding").alias("embedding")))
@@ -287,14 +324,18 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     sample = classes.orderBy(F.xxhash64("member", F.lit(3))).limit(count * SAMPLE_PER_CENTRE).select("embedding").toArrow()
     centres = fit_centres(_stack(sample["embedding"].combine_chunks()), count) if n else np.zeros((1, 1))
 
-    shards = classes.mapInArrow(_assign(centres), "group bigint, elsewhere bigint, member bigint, weight bigint, embedding array<double>")
+    shards = classes.mapInArrow(_assign(centres), f"group bigint, elsewhere bigint, member bigint, weight bigint, embedding {kind}")
     dealt = scratch.store(deal_blocks(shards, BLOCK_MEMBERS))
     lists = dealt.groupBy("task").applyInArrow(lambda task: _adjacency(task), "member bigint, near array<bigint>")
     united = lists.groupBy("member").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     links = count_links(dealt.join(united, "member"), _search(threshold))
     if count > 2:  # else all vectors share a shard
-        across = classes.mapInArrow(_send_across(centres, threshold, n // PACK_MEMBERS + 1, n // SIDE_MEMBERS + 1),
-                                    "task bigint, visitor boolean, nearest bigint, two array<bigint>, reach binary, member bigint, weight bigint, embedding array<double>")
+        members = np.zeros(count, np.int64)
+        for row in classes.mapInArrow(_count_nearest(centres), "centre bigint, members bigint").groupBy("centre").sum("members").collect():
+            members[row[0]] = row[1]
+        pack_of, home_slices = pack_centres(members, min(max(PACK_MEMBERS, n // FEW_PACKS), SIDE_MEMBERS))
+        across = classes.mapInArrow(_send_across(centres, threshold, pack_of, home_slices, n // SIDE_MEMBERS + 1),
+                                    f"task bigint, visitor boolean, nearest bigint, two array<bigint>, reach binary, member bigint, weight bigint, embedding {kind}")
         compare = _compare_across(threshold)
         links = links.union(across.groupBy("task").applyInArrow(lambda task: compare(task), "member bigint, links bigint, reaches bigint"))
     links = scratch.store(links)

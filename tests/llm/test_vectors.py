@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from ledgerloom.llm import vectors
 from ledgerloom.llm.vectors import centres_in_reach, fit_centres, link_recall, link_vectors, linked_embeddings
@@ -73,3 +74,21 @@ def test_vectors_without_direction_stay_alone(spark):
     got = sorted((r["vec_id"] or 99, r["n_links"], r["component_id"], r["kept"]) for r in link_vectors(frame).collect())
     assert got == [(i, 0, i, True) for i in range(1, 7)] + [(7, 4, 7, True), (8, 4, 7, False), (8, 4, 7, False), (9, 4, 7, False), (99, 4, 7, False)]
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_are_sent_once_for_each_slice_they_meet():
+    """Invented vectors near 60 centres; one of these has more members than a task takes."""
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(60, 8))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    data = np.concatenate([draw.normal(size=(3000, 8)), centres[7] + 0.01 * draw.normal(size=(1000, 8))])
+    batch = pa.RecordBatch.from_pydict({"member": np.arange(4000), "weight": np.ones(4000, np.int64), "embedding": pa.array(data.tolist())})
+    members = np.zeros(60, np.int64)
+    for found in vectors._count_nearest(centres)([batch]):
+        members[found["centre"].to_numpy()] += found["members"].to_numpy()
+    pack_of, slices = vectors.pack_centres(members, 500)
+    assert members.sum() == 4000 and slices[pack_of[7]] > 1 and slices.sum() < 20
+    sent = pa.Table.from_batches(vectors._send_across(centres, 0.95, pack_of, slices, 8)([batch]))
+    assert sent.num_rows <= 4000 * (8 + slices.sum())
+    home = sent.filter(pa.array(~sent["visitor"].to_numpy()))
+    assert home.num_rows == 4000 * 8 and max(np.unique(home["task"].to_numpy(), return_counts=True)[1]) < 700
