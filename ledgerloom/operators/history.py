@@ -30,10 +30,13 @@ def lookup_as_of(df: DataFrame, history: DataFrame, key: str, at: str, since: st
     first version.  Versions become intervals that don't overlap, so the
     lookup is an equi-join with a range condition, which Spark can broadcast
     if the history is small and split where one key has very many rows.
+    Rows without a key match nothing and are dealt out by ``at``, so that
+    they don't all meet in one task.
     """
     versions = dated_versions(history, key, since, corrected).select(
         F.col(key).alias("_key"), F.col(since).alias("_since"), "_until", "_first", *[F.col(c).alias(f"_held_{c}") for c in columns])
     begun = F.col("_since") <= F.col(at)
     holds = ((begun | F.col("_first")) if earliest else begun) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
-    joined = df.join(versions, (F.col(key) == F.col("_key")) & holds, "left")
+    place = F.when(F.col(key).isNull(), F.xxhash64(at)).otherwise(F.xxhash64(F.col(key).try_cast(versions.schema["_key"].dataType)))
+    joined = df.join(versions, (F.col(key) == F.col("_key")) & (place == F.xxhash64("_key")) & holds, "left")
     return joined.select(*[F.col(c) for c in df.columns if c not in columns], *[F.col(f"_held_{c}").alias(c) for c in columns])

@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.history import lookup_as_of
 from ledgerloom.plans import margins as M
@@ -55,3 +56,19 @@ def test_lookup_takes_corrections_gaps_and_missing_keys(spark):
     assert got() == sorted([(*a, v) for a, v in zip(asked, want)], key=str)
     want = ["b", "b", "b", "c", "c", "d", None, None, None]
     assert [r for r in got(earliest=True) if r[1]] == sorted([(*a, v) for a, v in zip(asked, want) if a[1]], key=str)
+
+
+def test_lookup_deals_out_rows_without_a_key(spark):
+    history = spark.createDataFrame([(1, dt.date(2025, 1, 1), "a")], "k int, since date, v string")
+    rows = spark.range(2000).selectExpr("CAST(NULL AS BIGINT) AS k", "date_add(DATE '2025-01-01', CAST(id AS INT)) AS at")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = lookup_as_of(rows, history, "k", "at", "since", ["v"])
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 2000 and max(sizes) < 1000
