@@ -4,7 +4,7 @@ Per key the row with the greatest ``order`` (or least, with ``ascending``)
 is kept, whether it is already stored or arrives in the batch.  Only
 partitions that receive batch rows, or that hold stored rows of batch
 keys, are read and rewritten; the rest of the table is untouched.  The
-merged partitions are checkpointed before the write, so the write never
+merged partitions are stored aside before the write, so the write never
 reads the files it replaces.  Merging the same batch again changes nothing,
 and merging batches in any grouping of ordered runs gives the same table.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedupe import latest_per_key
 from ledgerloom.session import shared_root
-from ledgerloom.storage import exists, join, names
+from ledgerloom.storage import Scratch, exists, join, names
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -51,7 +51,8 @@ def merge_latest(batch: DataFrame, target: str, key: Sequence[str], order: Seque
     touched = current.join(batch_keys, list(key), "left_semi").select(partition_col)
     affected = batch.select(partition_col).union(touched).distinct().checkpoint(eager=True)
     old = current.join(affected, partition_col, "left_semi")
-    merged = latest_per_key(old.unionByName(batch), key, order, ascending).checkpoint(eager=True)
+    scratch = Scratch(spark, "merge")
+    merged = scratch.store(latest_per_key(old.unionByName(batch), key, order, ascending))
     (_grouped(merged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
     kept = merged.select(partition_col).distinct()
@@ -62,6 +63,7 @@ def merge_latest(batch: DataFrame, target: str, key: Sequence[str], order: Seque
         folder = _partition_folder(target, partition_col, row[0])
         if exists(spark, folder):
             empty.write.mode("overwrite").parquet(folder)
+    scratch.drop(merged)
 
 
 def read_table_at(batch_schema, spark, target: str) -> DataFrame:

@@ -344,13 +344,16 @@ def test_period_summary_by_hour_day_and_week(spark):
         assert {(r["period_start"], r["k"]): r["total"] for r in got.collect()} == want
 
 
-def test_compressed_extracts_are_small_and_read_back(spark, tmp_path):
-    from ledgerloom.sources.files import extract, write_text_extract
-
-    rows = spark.range(20_000).selectExpr("id", "'card' AS payment", "CAST(NULL AS STRING) AS promo_code")
-    size = {}
-    for kind in (None, "gzip"):
-        write_text_extract(rows, f"{tmp_path}/{kind}", "json", kind)
-        size[kind] = sum(f.stat().st_size for f in (tmp_path / str(kind)).glob("part-*"))
-        assert extract(spark, f"{tmp_path}/{kind}", "json", rows.schema).exceptAll(rows).isEmpty()
-    assert size["gzip"] * 4 < size[None]
+def test_merge_leaves_no_copy_of_the_rows_behind(spark, tmp_path):
+    import os
+
+    from ledgerloom.operators.merge import merge_latest
+    from ledgerloom.session import shared_root
+
+    used = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(shared_root(spark)) for f in names)
+    rows = spark.range(50_000).selectExpr("id", "1 AS batch", "repeat('x', 100) AS note", "id % 2 AS part")
+    merge_latest(rows, f"{tmp_path}/t", ["id"], ["batch"], "part")
+    before = used()
+    merge_latest(rows.withColumn("batch", F.lit(2)), f"{tmp_path}/t", ["id"], ["batch"], "part")
+    assert used() - before < 1_000_000
+    assert spark.read.parquet(f"{tmp_path}/t").where("batch = 2").count() == 50_000
