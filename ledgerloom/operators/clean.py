@@ -31,8 +31,10 @@ def json_valid(c) -> Column:
     # braces it becomes an error, and so do several values or none.
     alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
     closed = F.json_object_keys(F.concat(F.lit('{"value":'), col, F.lit("}"))).isNotNull()
-    # They also let single quotes and raw line breaks in strings pass, which parsing doesn't.
-    return F.coalesce(alone & closed & F.try_parse_json(col).isNotNull(), F.lit(False))
+    # They also let single quotes and raw line breaks in strings pass, which strict parsing doesn't.
+    strict = F.from_json(F.concat(F.lit('{"value":'), col, F.lit("}")), "value string, _broken string",
+                         {"columnNameOfCorruptRecord": "_broken", "allowSingleQuotes": "false"})
+    return F.coalesce(alone & closed & strict["_broken"].isNull(), F.lit(False))
 
 
 def json_field(c, path: str, dtype: str) -> Column:
