@@ -42,9 +42,19 @@ def extract(spark: SparkSession, path: str, format: str, schema: str | StructTyp
     return reader.load(path)
 
 
-def write_text_extract(df: DataFrame, path: str, format: str) -> None:
-    """Write an extract as CSV (with header) or JSON lines, readable by ``extract``."""
+#: Rows in a compressed text file, which one task has to read whole.
+COMPRESSED_FILE_ROWS = 1_000_000
+
+
+def write_text_extract(df: DataFrame, path: str, format: str, compression: str | None = None) -> None:
+    """Write an extract as CSV (with header) or JSON lines, readable by ``extract``.
+
+    ``compression`` (such as gzip) makes files about ten times smaller, but
+    they can't be split over tasks, so each gets a limited number of rows.
+    """
     w = df.write.mode("overwrite").options(**TEXT_OPTIONS)
+    if compression:
+        w = w.option("compression", compression).option("maxRecordsPerFile", COMPRESSED_FILE_ROWS)
     if format == "csv":
         # Blanks around a text are part of it.
         w = w.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

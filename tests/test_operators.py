@@ -344,6 +344,34 @@ def test_period_summary_by_hour_day_and_week(spark):
         assert {(r["period_start"], r["k"]): r["total"] for r in got.collect()} == want
 
 
+def test_analyze_takes_many_whole_groups_at_once(spark):
+    from ledgerloom.operators.analyze import analyze
+
+    def count(rows):
+        return rows.groupby("k", as_index=False, dropna=False).agg(n=("v", "size")).assign(groups=rows["k"].nunique(dropna=False))
+
+    rows = spark.createDataFrame([(k or None, v) for k in range(200) for v in range(k % 9 + 1)], "k int, v int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = analyze(rows, count, ["k"], "k int, n long, groups long", together=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r["k"] or 0, r["n"]) for r in got) == [(k, k % 9 + 1) for k in range(200)]
+    assert max(r["groups"] for r in got) > 1
+
+
+def test_compressed_extracts_are_small_and_read_back(spark, tmp_path):
+    from ledgerloom.sources.files import extract, write_text_extract
+
+    rows = spark.range(20_000).selectExpr("id", "'card' AS payment", "CAST(NULL AS STRING) AS promo_code")
+    size = {}
+    for kind in (None, "gzip"):
+        write_text_extract(rows, f"{tmp_path}/{kind}", "json", kind)
+        size[kind] = sum(f.stat().st_size for f in (tmp_path / str(kind)).glob("part-*"))
+        assert extract(spark, f"{tmp_path}/{kind}", "json", rows.schema).exceptAll(rows).isEmpty()
+    assert size["gzip"] * 4 < size[None]
+
+
 def test_merge_leaves_no_copy_of_the_rows_behind(spark, tmp_path):
     import os
 
