@@ -66,10 +66,18 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_fingerprint(lines: DataFrame, label: str) -> DataFrame:
     """One-row summary of a till extract, to check copies in other formats agree:
-    rows, distinct rows, total amount, rows without a card, latest extraction."""
+    rows, distinct rows, total amount, rows without a card, latest extraction.
+
+    Versions of a line are told apart by its key and time of extraction, and
+    a hash of the other columns stands for their values, so that whole rows
+    needn't be shuffled.
+    """
+    version = LINE_KEY + ["extracted_at"]
+    others = [c for c in lines.columns if c not in version]
+    contents = F.xxhash64(*others, *[F.isnull(c) for c in others])
     return lines.agg(
         F.lit(label).alias("format"), F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*lines.columns)).alias("n_distinct"),
+        F.count_distinct(F.struct(*version, contents)).alias("n_distinct"),
         F.sum("amount").cast("decimal(18,2)").alias("total_amount"),
         F.count(F.when(F.col("buyer_id").isNull(), 1)).alias("n_null_buyer"),
         F.max("extracted_at").alias("max_extracted_at"))
