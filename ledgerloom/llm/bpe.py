@@ -23,8 +23,9 @@ import base64
 import codecs
 import os
 from array import array
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain, islice
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class State(dict):
+    """A state of the transducer, as a table from the next byte to the next state, built when first read."""
+
+    __slots__ = ("open", "token", "length", "build")
+
+    def __init__(self, prefixes: tuple[tuple[int, int], ...], token: int, length: int, build: Callable[[State, int], State]):
+        self.open = prefixes
+        self.token = token  # with which the bytes so far end
+        self.length = length  # of that token
+        self.build = build
+
+    def __missing__(self, byte: int) -> State:
+        return self.build(self, byte)
+
+
 class Transducer:
     """Encodes single words; see the module's description."""
 
@@ -76,14 +92,17 @@ class Transducer:
             self.token_at[node] = rank
         self.apart: dict[int, bool] = {}
         self.made_of: dict[int, tuple[int, int] | None] = {}
+        self.steps: list[State] = []  # where each transition starts
         self.forget()
 
     def forget(self) -> None:
-        """Drop all states but the first."""
+        """Drop all states and begin with the first one again."""
+        for state in self.steps:
+            state.clear()  # states lead back to each other
         start = ((0, -1),)
-        self.states = [start]
-        self.number = {start: 0}
-        self.steps: dict[int, int] = {}  # state and byte: next state and token, each pair packed in one number
+        self.start = State(start, -1, 0, self.step)
+        self.states = {start: self.start}
+        self.steps = []
 
     def merge(self, word: bytes, down_to: int = 1) -> list[int]:
         """Plain byte-pair merging: the lowest-ranked neighbours first, from the left."""
@@ -134,59 +153,62 @@ class Transducer:
             else:
                 return True
 
-    def step(self, state: int, byte: int) -> int:
-        """Build one transition: the next state, and the token with which the bytes so far end."""
-        going, ended = [], -1
-        for node, last in self.states[state]:
-            node = self.children[node].get(byte)
+    def step(self, state: State, byte: int) -> State:
+        """Build one transition: to the open prefixes and the token with which the bytes so far end."""
+        children, going, ended = self.children, [], -1
+        for node, last in state.open:
+            node = children[node].get(byte)
             if node is None:
                 continue
-            token = self.token_at[node]
-            if token >= 0 and ended < 0 and self.may_follow(last, token):
-                ended = token
-            if self.children[node]:
+            if ended < 0:
+                token = self.token_at[node]
+                if token >= 0 and self.may_follow(last, token):
+                    ended = token
+            if children[node]:
                 going.append((node, last))
-        reached = (*going, (0, ended))
-        number = self.number.setdefault(reached, len(self.states))
-        if number == len(self.states):
-            self.states.append(reached)
-        packed = self.steps[state << 8 | byte] = number << 32 | ended
-        return packed
+        going.append((0, ended))
+        reached = tuple(going)
+        following = self.states.get(reached)
+        if following is None:
+            following = self.states[reached] = State(reached, ended, len(self.bytes_of[ended]), self.step)
+        state[byte] = following
+        self.steps.append(state)
+        return following
 
     def encode(self, word: bytes) -> list[int]:
-        if word in self.ranks:
-            return [self.ranks[word]]
-        if max(len(self.steps), len(self.apart)) > KEPT_STEPS:
+        rank = self.ranks.get(word)
+        if rank is not None:
+            return [rank]
+        if len(self.steps) > KEPT_STEPS or len(self.apart) > KEPT_STEPS:
             self.forget()
             self.apart.clear()
-        state, ended, tokens, known = 0, [], [], self.steps.get
+        if len(word) <= LOOKAHEAD:
+            return self.back(list(accumulate(word, getitem, initial=self.start)))
+        tokens, path = [], [self.start]  # the states between the bytes
         for begin in range(0, len(word), LOOKAHEAD):
             if begin:
-                settled = self.settled(state, ended)
-                tokens += self.back(ended[:settled])
-                del ended[:settled]
-            for byte in word[begin:begin + LOOKAHEAD]:
-                packed = known(state << 8 | byte) or self.step(state, byte)
-                ended.append(packed & 0xFFFFFFFF)
-                state = packed >> 32
-        return tokens + self.back(ended)
-
-    def settled(self, state: int, ended: list[int]) -> int:
+                settled = self.settled(path)
+                tokens += self.back(path[:settled + 1])
+                del path[:settled]
+            path += accumulate(word[begin:begin + LOOKAHEAD], getitem, initial=path.pop())
+        return tokens + self.back(path)
+
+    def settled(self, path: list[State]) -> int:
         """The last place that lies on the way back from every open prefix."""
-        places = {len(ended) - self.depth[node] for node, _ in self.states[state]}
+        places = {len(path) - 1 - self.depth[node] for node, _ in path[-1].open}
         while len(places) > 1:
             last = max(places)
             places.remove(last)
-            places.add(last - len(self.bytes_of[ended[last - 1]]))
+            places.add(last - path[last].length)
         return places.pop()
 
-    def back(self, ended: list[int]) -> list[int]:
-        """The tokens that the markers name, from the last one back to the first."""
-        at, tokens = len(ended), []
+    def back(self, path: list[State]) -> list[int]:
+        """The tokens that the states name, from the last one back to the first."""
+        at, tokens = len(path) - 1, []
         while at:
-            token = ended[at - 1]
-            tokens.append(token)
-            at -= len(self.bytes_of[token])
+            state = path[at]
+            tokens.append(state.token)
+            at -= state.length
         tokens.reverse()
         return tokens
 
@@ -212,16 +234,19 @@ class Encoder(dict):
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
 
     def __missing__(self, part: str) -> bytes:
-        if part.strip() != part or not part:
-            raise UnevenBlanks
-        if len(part) > KEPT_LENGTH:
-            return self.whole(" " + part)
+        packed = self.earlier.get(part)
+        if packed is None:
+            if part.strip() != part or not part:
+                raise UnevenBlanks
+            packed = self.whole(" " + part)
+            if len(part) > KEPT_LENGTH:
+                return packed
         if self.held >= KEPT_BYTES:
             # Parts still in use move over from the earlier half as they come up again.
             self.earlier = dict(self)
             self.clear()
             self.held = 0
-        packed = self[part] = self.earlier.get(part) or self.whole(" " + part)
+        self[part] = packed
         self.held += ENTRY_BYTES + 2 * len(part) + len(packed)
         return packed
 
@@ -241,9 +266,25 @@ class Encoder(dict):
 
 def decode_stream(tokens: Iterable[int], bytes_of: dict[int, bytes], at_once: int = 1 << 16) -> Iterator[str]:
     """Decode tokens as they come; each piece ends with a whole character."""
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
     tokens = iter(tokens)
-    while part := b"".join(map(bytes_of.__getitem__, islice(tokens, at_once))):
+    return whole_characters(iter(lambda: b"".join(map(bytes_of.__getitem__, islice(tokens, at_once))), b""))
+
+
+def decode_array(tokens: pa.Array, vocabulary: pa.Array, at_once: int = 1 << 16) -> Iterator[str]:
+    """The same for an Arrow array of tokens; ``vocabulary`` holds the bytes of each token at its id."""
+    def parts() -> Iterator[bytes]:
+        for begin in range(0, len(tokens), at_once):
+            part = vocabulary.take(tokens.slice(begin, at_once))
+            if part.null_count:
+                raise KeyError("a token is null or not in the vocabulary")
+            yield part.buffers()[2].to_pybytes()
+    return whole_characters(parts())
+
+
+def whole_characters(parts: Iterable[bytes]) -> Iterator[str]:
+    """Decode UTF-8 part by part, holding back a character until its last byte arrives."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for part in parts:
         yield decoder.decode(part)
     yield decoder.decode(b"", final=True)
 
@@ -284,8 +325,9 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tok
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = {rank: token for token, rank in shared.value.items()}
+        vocabulary = pa.array(map(bytes_of.get, range(max(bytes_of, default=-1) + 1)), pa.binary())
         for column in columns:
-            yield pa.array(["".join(decode_stream(t.values.to_numpy(zero_copy_only=False).tolist(), bytes_of)) if t.is_valid else "" for t in column], pa.string())
+            yield pa.array(["".join(decode_array(t.values, vocabulary)) if t.is_valid else "" for t in column], pa.string())
 
     return encoded.withColumn("decoded", decode(quoted(tokens)))
 

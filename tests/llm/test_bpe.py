@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import sys
 
 import pytest
 import tiktoken
@@ -58,6 +59,18 @@ def test_long_words_emit_settled_tokens(ranks, encoding):
         assert transducer.encode(word.encode()) == encoding.encode_ordinary(word)
 
 
+def test_known_words_are_read_without_a_call_for_each_byte(ranks):
+    transducer, calls = Transducer(ranks), []
+    word = b"internationalisation" * 40
+    expected = transducer.encode(word)
+    sys.setprofile(lambda frame, event, value: calls.append(event) if event in ("call", "c_call") else None)
+    try:
+        tokens = transducer.encode(word)
+    finally:
+        sys.setprofile(None)
+    assert tokens == expected and len(calls) < len(word)
+
+
 def test_memory_stays_level_on_texts_without_blanks(ranks):
     draw, encoder = random.Random(3), Encoder(ranks)
     held = []
