@@ -48,6 +48,8 @@ KEPT_LENGTH = 40
 ENTRY_BYTES = 200
 #: Bytes of a word read before its settled tokens are emitted.
 LOOKAHEAD = 1024
+#: Results are handed on after so many bytes or characters, as an Arrow array of their own.
+PART_LENGTH = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -61,8 +63,8 @@ class State(dict):
 
     __slots__ = ("open", "token", "length", "build")
 
-    def __init__(self, prefixes: tuple[tuple[int, int], ...], token: int, length: int, build: Callable[[State, int], State]):
-        self.open = prefixes
+    def __init__(self, prefixes: tuple[int, ...], token: int, length: int, build: Callable[[State, int], State]):
+        self.open = prefixes  # the place in the trie and the last token of each, in turn
         self.token = token  # with which the bytes so far end
         self.length = length  # of that token
         self.build = build
@@ -99,7 +101,7 @@ class Transducer:
         """Drop all states and begin with the first one again."""
         for state in self.steps:
             state.clear()  # states lead back to each other
-        start = ((0, -1),)
+        start = (0, -1)
         self.start = State(start, -1, 0, self.step)
         self.states = {start: self.start}
         self.steps = []
@@ -156,7 +158,8 @@ class Transducer:
     def step(self, state: State, byte: int) -> State:
         """Build one transition: to the open prefixes and the token with which the bytes so far end."""
         children, going, ended = self.children, [], -1
-        for node, last in state.open:
+        prefixes = iter(state.open)
+        for node, last in zip(prefixes, prefixes):
             node = children[node].get(byte)
             if node is None:
                 continue
@@ -165,8 +168,8 @@ class Transducer:
                 if token >= 0 and self.may_follow(last, token):
                     ended = token
             if children[node]:
-                going.append((node, last))
-        going.append((0, ended))
+                going += node, last
+        going += 0, ended
         reached = tuple(going)
         following = self.states.get(reached)
         if following is None:
@@ -195,7 +198,7 @@ class Transducer:
 
     def settled(self, path: list[State]) -> int:
         """The last place that lies on the way back from every open prefix."""
-        places = {len(path) - 1 - self.depth[node] for node, _ in path[-1].open}
+        places = {len(path) - 1 - self.depth[node] for node in path[-1].open[::2]}
         while len(places) > 1:
             last = max(places)
             places.remove(last)
@@ -289,6 +292,46 @@ def whole_characters(parts: Iterable[bytes]) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
+def in_parts(results: Iterable[bytes | str], build: Callable[[list], pa.Array]) -> Iterator[pa.Array]:
+    """Arrays of consecutive results, each handed on before the next one is begun.
+
+    A batch of texts can have far more bytes of tokens than of text.  Given
+    back whole, it would be held several times over, here and by Spark.
+    """
+    part, length = [], 0
+    for result in results:
+        part.append(result)
+        length += len(result)
+        if length >= PART_LENGTH:
+            yield build(part)
+            part, length = [], 0
+    if part:
+        yield build(part)
+
+
+def token_lists(packed: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def encode_column(texts: pa.Array, encoder: Encoder, read_back: bool = False) -> Iterator[pa.Array]:
+    """The token ids of each text, in arrays of a bounded size; see ``encode_texts``."""
+    def packed() -> Iterator[bytes]:
+        for value in texts:
+            value = value.as_py() or ""
+            ids = encoder.encode(value)
+            if read_back and "".join(decode_stream(np.frombuffer(ids, np.int32).tolist(), encoder.transducer.bytes_of)) != value:
+                raise ValueError(f"the tokens of a text of {len(value)} characters don't give it back")
+            yield ids
+    return in_parts(packed(), token_lists)
+
+
+def decode_column(tokens: pa.Array, vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """The text of each list of tokens, in arrays of a bounded size."""
+    texts = ("".join(decode_array(t.values, vocabulary)) if t.is_valid else "" for t in tokens)
+    return in_parts(texts, lambda part: pa.array(part, pa.string()))
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN, read_back: bool = False) -> DataFrame:
     """Add ``tokens``, the ids of every whole text; strings of special tokens are ordinary text.
 
@@ -302,17 +345,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", p
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pa.default_memory_pool().release_unused()  # left over from earlier steps in the same process
         encoder = Encoder(shared.value, pattern)
         for column in columns:
-            packed = []
-            for value in column:
-                value = value.as_py() or ""
-                packed.append(encoder.encode(value))
-                if read_back and "".join(decode_stream(np.frombuffer(packed[-1], np.int32).tolist(), encoder.transducer.bytes_of)) != value:
-                    raise ValueError(f"the tokens of a text of {len(value)} characters don't give it back")
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            pa.default_memory_pool().release_unused()  # left over from earlier batches and steps in the same process
+            yield from encode_column(column, encoder, read_back)
 
     return docs.withColumn("tokens", encode(quoted(text)))
 
@@ -327,7 +363,8 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tok
         bytes_of = {rank: token for token, rank in shared.value.items()}
         vocabulary = pa.array(map(bytes_of.get, range(max(bytes_of, default=-1) + 1)), pa.binary())
         for column in columns:
-            yield pa.array(["".join(decode_array(t.values, vocabulary)) if t.is_valid else "" for t in column], pa.string())
+            pa.default_memory_pool().release_unused()  # left over from earlier batches and steps in the same process
+            yield from decode_column(column, vocabulary)
 
     return encoded.withColumn("decoded", decode(quoted(tokens)))
 

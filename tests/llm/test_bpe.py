@@ -3,12 +3,13 @@ import os
 import random
 import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from ledgerloom.llm.bpe import (
-    ENTRY_BYTES, KEPT_BYTES, KEPT_STEPS, SPLIT_PATTERN, Encoder, Transducer, decode_stream, decode_texts, document_tokens, encode_texts,
-    read_ranks,
+    ENTRY_BYTES, KEPT_BYTES, KEPT_STEPS, PART_LENGTH, SPLIT_PATTERN, Encoder, Transducer, decode_column, decode_stream, decode_texts,
+    document_tokens, encode_column, encode_texts, read_ranks,
 )
 from tests.llm.conftest import texts_of
 
@@ -84,6 +85,17 @@ def test_memory_stays_level_on_texts_without_blanks(ranks):
     assert encoder.held <= KEPT_BYTES + 1000 and len(encoder) < KEPT_BYTES // ENTRY_BYTES
 
 
+def test_results_of_a_large_batch_come_in_parts(ranks):
+    text = "so many words in one text " * 400
+    texts = pa.array([text, None, ""] * 600)
+    tokens = list(encode_column(texts, Encoder(ranks)))
+    vocabulary = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+    decoded = [part for column in tokens for part in decode_column(column, vocabulary)]
+    for parts in (tokens, decoded):
+        assert len(parts) > 2 and all(part.nbytes < 1.1 * PART_LENGTH for part in parts)
+    assert pa.chunked_array(decoded).to_pylist() == [text, "", ""] * 600
+
+
 def test_decoding_waits_for_whole_characters(ranks):
     tokens = [ranks[bytes([b])] for b in "é漢🙂".encode()]
     pieces = list(decode_stream(tokens, {r: t for t, r in ranks.items()}, at_once=1))
