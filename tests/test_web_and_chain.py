@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.clean import json_valid
 from ledgerloom.plans import campaigns as C
@@ -36,3 +37,36 @@ def test_dashboard_uses_more_tasks_for_more_lines(spark, sf001, monkeypatch):
     tasks = spark.read.parquet(f"{sf001}/receipt_lines.parquet").count() // 100 + 1
     plan = overview.dashboard_totals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [receipt_id" in plan and f", {tasks}" in plan
+
+
+def test_dashboard_counts_missing_and_shared_ids(spark, tmp_path):
+    # Made-up sales for the test: a receipt over two months with three buyers, and lines without receipt, buyer, amount or known product.
+    sales = [(1, 1, 1, 1, 1, "1.00", "2024-01-31"), (1, 2, 1, 2, 2, "2.00", "2024-01-31"), (1, 3, 1, None, 1, "4.00", "2024-01-31"),
+             (1, 4, 1, 3, 1, "8.00", "2024-02-01"), (2, 1, 2, 1, 9, None, "2024-01-05"), (None, 1, 2, 1, 1, "16.00", "2024-01-06")]
+    sales = sales + sales[:2]
+    tables = {
+        "receipt_lines": spark.createDataFrame(sales, "receipt_id bigint, line_no int, outlet_id bigint, buyer_id bigint, product_id bigint, amount string, day string").select(
+            "receipt_id", "line_no", "outlet_id", "buyer_id", "product_id", F.col("amount").cast("decimal(14,2)"), F.col("day").cast("timestamp_ntz").alias("sold_at"),
+            F.lit("sale").alias("op_type"), F.col("day").cast("timestamp").alias("extracted_at")),
+        "outlets": spark.createDataFrame([(1, "North", "shop"), (2, None, "online")], "outlet_id bigint, region_name string, channel string"),
+        "products": spark.createDataFrame([(1, "tea"), (2, "milk")], "product_id bigint, category string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = V.dashboard_totals(spark, str(tmp_path)).collect()
+    got = {(r.axis, r.month.month, r.region_name, r.category, r.channel): (None if r.revenue is None else int(r.revenue), r.n_receipts, r.n_buyers) for r in rows}
+    assert len(got) == len(rows)
+    assert got == {
+        ("chain", 1, None, None, None): (23, 2, 2), ("chain", 2, None, None, None): (8, 1, 1),
+        ("region", 1, "North", None, None): (7, 1, 2), ("region", 1, None, None, None): (16, 1, 1), ("region", 2, "North", None, None): (8, 1, 1),
+        ("channel", 1, None, None, "shop"): (7, 1, 2), ("channel", 1, None, None, "online"): (16, 1, 1), ("channel", 2, None, None, "shop"): (8, 1, 1),
+        ("category", 1, None, "tea", None): (21, 1, 1), ("category", 1, None, "milk", None): (2, 1, 1), ("category", 1, None, None, None): (None, 1, 1),
+        ("category", 2, None, "tea", None): (8, 1, 1),
+        ("region_category", 1, "North", "tea", None): (5, 1, 1), ("region_category", 1, "North", "milk", None): (2, 1, 1),
+        ("region_category", 1, None, "tea", None): (16, 0, 1), ("region_category", 1, None, None, None): (None, 1, 1),
+        ("region_category", 2, "North", "tea", None): (8, 1, 1)}
+
+
+def test_dashboard_sends_receipts_and_buyers_once(spark, sf001):
+    plan = V.dashboard_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "buyer_id" in line.split("ENSURE_REQUIREMENTS")[0]]
+    assert len(dealt) == 1 and "REPARTITION_BY_NUM" in dealt[0]
