outlet_totals_stream: merge a drop without reading the other days

Symptom: Merging a till drop read and shuffled the whole stored table, although only some of its days change.
Evidence: On 3.06 million lines the job read 41.8 million rows and wrote 801 MB of shuffle. The days to merge were picked by a join, which can't skip files.
Fix: The merge lists the partitions that change and reads only those. The keys of all stored rows are still read, to find rows that move to another partition. Merges of receipts, buyers and web events work the same way; their figures were not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2108 -> 1667 s, shuffle 10.10 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 6.03 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 8941 -> 6713 s, shuffle 62.25 -> 40.11 GB, spill 0.00 -> 0.00 GB, read 50.38 -> 35.88 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2106 -> 1530 s, shuffle 10.08 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 6.02 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -31,6 +31,10 @@ def _partition_folder(target: str, col: str, value) -> str:
     return join(target, f"{col}={text}")
 
 
+def _values(partitions: DataFrame) -> list:
+    return [row[0] for row in partitions.distinct().collect()]
+
+
 def _grouped(rows: DataFrame, partition_col: str) -> DataFrame:
     """Rows of one partition together, so that it gets few files; Spark splits a large one."""
     return rows.hint("rebalance", partition_col)
@@ -49,19 +53,19 @@ def merge_latest(batch: DataFrame, target: str, key: Sequence[str], order: Seque
     current = spark.read.schema(schema).parquet(target)
     batch_keys = batch.select(*key).distinct()
     touched = current.join(batch_keys, list(key), "left_semi").select(partition_col)
-    affected = batch.select(partition_col).union(touched).distinct().checkpoint(eager=True)
-    old = current.join(affected, partition_col, "left_semi")
+    affected = _values(batch.select(partition_col).union(touched))
+    # A list of values lets Spark skip the other partitions' files, which a join does not.
+    old = current.where(F.col(partition_col).isin(affected))
     scratch = Scratch(spark, "merge")
     merged = scratch.store(latest_per_key(old.unionByName(batch), key, order, ascending))
     (_grouped(merged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
-    kept = merged.select(partition_col).distinct()
-    emptied = affected.join(kept, partition_col, "left_anti").collect()
+    kept = set(_values(merged.select(partition_col)))
     empty = spark.createDataFrame([], schema.__class__([f for f in schema.fields
                                                         if f.name != partition_col]))
-    for row in emptied:
-        folder = _partition_folder(target, partition_col, row[0])
-        if exists(spark, folder):
+    for value in affected:
+        folder = _partition_folder(target, partition_col, value)
+        if value not in kept and exists(spark, folder):
             empty.write.mode("overwrite").parquet(folder)
     scratch.drop(merged)
 

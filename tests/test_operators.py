@@ -385,3 +385,25 @@ def test_merge_leaves_no_copy_of_the_rows_behind(spark, tmp_path):
     merge_latest(rows.withColumn("batch", F.lit(2)), f"{tmp_path}/t", ["id"], ["batch"], "part")
     assert used() - before < 1_000_000
     assert spark.read.parquet(f"{tmp_path}/t").where("batch = 2").count() == 50_000
+
+
+def test_merge_reads_only_partitions_of_the_batch(spark, tmp_path, monkeypatch):
+    from ledgerloom.operators import merge
+
+    # Made-up rows for the test, with missing keys and a missing partition.
+    schema = "id int, batch int, part string"
+    merge.merge_latest(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, "c"), (None, 1, "a"), (4, 1, "d"), (None, 1, "d")], schema), f"{tmp_path}/t", ["id"], ["batch"], "part")
+    plans, latest = [], merge.latest_per_key
+
+    def planned(rows, *how):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return latest(rows, *how)
+
+    monkeypatch.setattr(merge, "latest_per_key", planned)
+    later = spark.createDataFrame([(1, 2, "e"), (2, 2, "b"), (5, 2, None), (None, 2, "b")], schema)
+    for batch in (later, later, later.limit(0)):
+        merge.merge_latest(batch, f"{tmp_path}/t", ["id"], ["batch"], "part")
+    stored = merge.read_table_at(later.schema, spark, f"{tmp_path}/t").collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(
+        [(1, 2, "e"), (2, 2, "b"), (3, 1, "c"), (4, 1, "d"), (5, 2, None), (None, 2, "b")], key=str)
+    assert "PartitionFilters: [part" in plans[0] and "Join" not in plans[0]
